@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_first(df: DataFrame, keys: list[str], order: str = "ingest_seq") -> DataFrame:
+def keep_first(df: DataFrame, keys: list[str], order: str | list[str] = "ingest_seq") -> DataFrame:
     """The whole row with the lowest ``order`` per key; null keys compare equal.
 
     The winner is found with a hash aggregate of ``min(order)``, whose partial
     (map-side) step collapses a hot key before the shuffle, and the rows are
     then kept by a semi-join on the unique ``order`` column. A window over the
-    key would send every row of a hot key to one task instead.
+    key would send every row of a hot key to one task instead. ``order`` may be
+    several columns that together are unique; they are compared left to right.
     """
-    winners = df.groupBy(*keys).agg(F.min(order).alias("_winner")).select(F.col("_winner").alias(order))
+    order = [order] if isinstance(order, str) else list(order)
+    first = F.min(F.struct(*order)) if len(order) > 1 else F.min(order[0])
+    winners = df.groupBy(*keys).agg(first.alias("_winner"))
+    if len(order) > 1:
+        winners = winners.select(*[F.col(f"_winner.{c}").alias(c) for c in order])
+    else:
+        winners = winners.select(F.col("_winner").alias(order[0]))
     return df.join(winners, on=order, how="left_semi")
 
 

@@ -39,29 +39,30 @@ EXPORT_COLUMNS = FEED_COLUMNS + (
     "sold_month", "sold_week", "sold_quarter", "sold_dow", "affordability_tier",
 )
 
-# JSON body of one listing search reply. Numbers are read as doubles and then
-# narrowed, so a value such as 20995.0 still lands in an integer column.
+# JSON body of one listing search reply. Leaf values are read as text and
+# narrowed afterwards, so one odd value never voids an otherwise valid page.
 _LISTING_OBJECT = T.StructType(
-    [T.StructField(c, T.StringType() if isinstance(t, T.StringType) else T.DoubleType())
-     for c, t in FEED_TYPES.items()]
+    [T.StructField(c, T.StringType()) for c in FEED_TYPES]
     + [T.StructField("dealer", T.StructType([
-        T.StructField("id", T.DoubleType()), T.StructField("name", T.StringType()),
-        T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType())]))]
+        T.StructField(c, T.StringType()) for c in ("id", "name", "latitude", "longitude")]))]
 )
 PAGE_BODY = T.StructType([
-    T.StructField("num_found", T.LongType()),
+    T.StructField("num_found", T.StringType()),
     T.StructField("listings", T.ArrayType(_LISTING_OBJECT)),
+    T.StructField("_corrupt", T.StringType()),
 ])
 
 # JSON body of one decoder reply; every value is text.
 DECODER_BODY = T.StructType([
-    T.StructField("Count", T.LongType()),
+    T.StructField("Count", T.StringType()),
     T.StructField("Message", T.StringType()),
     T.StructField("Results", T.ArrayType(T.StructType([
         T.StructField(c, T.StringType())
         for c in ("VIN", "Make", "Model", "ModelYear", "BodyClass", "ErrorCode", "ErrorText")
     ]))),
+    T.StructField("_corrupt", T.StringType()),
 ])
+JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
 
 # Raw listing search replies, as a stream source reads them.
 PAGE_TABLE = T.StructType([
