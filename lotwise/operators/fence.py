@@ -51,11 +51,12 @@ def quality_fence(deduped: DataFrame, min_price: float = 3000, min_miles: float
     )
 
 
-def model_ready(fenced: DataFrame, exclude: str = "Exotic") -> DataFrame:
+def model_ready(fenced: DataFrame, exclude: str = "Exotic", keep: tuple = ()) -> DataFrame:
     """Fenced rows of the modelled tiers, with days since the first sale and body class.
 
     The first sale date is a scalar subquery over the same rows, so no
-    single-partition window is needed.
+    single-partition window is needed. ``keep`` names extra fenced columns to
+    carry along (such as the fenced body type).
     """
     rows = fenced.filter(F.col("tier") != exclude)
     start = rows.select(F.min("last_seen_date")).scalar()
@@ -64,10 +65,16 @@ def model_ready(fenced: DataFrame, exclude: str = "Exotic") -> DataFrame:
         simplify_body("body_type").alias("body_simple"),
         "miles", "dom_active", "dos_active",
         F.datediff("last_seen_date", start).cast("int").alias("days_since_start"),
-        "sold_month", "sold_week",
+        "sold_month", "sold_week", *keep,
     )
 
 
+def first_sale_date(modelled_or_fenced: DataFrame):
+    """Earliest sale date of the modelling set, as a scalar subquery column."""
+    rows = modelled_or_fenced.filter(F.col("tier") != "Exotic")
+    return rows.select(F.min("last_seen_date")).scalar()
+
+
 def tier_levels(spark: SparkSession, tiers=MARKET_TIERS) -> DataFrame:
     """The declared tier levels with their 1-based order."""
     return spark.createDataFrame([(i + 1, t) for i, t in enumerate(tiers)], "ord int, tier string")
