@@ -27,6 +27,9 @@ def build_session(master: str = "local[*]", app: str = "lotwise", shuffle_partit
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if master.startswith("local"):
+        # In local mode the driver JVM also runs every task.
+        builder = builder.config("spark.driver.memory", "8g")
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
