@@ -1,4 +1,4 @@
-"""Report text: dollars, percent and R-squared with banker's rounding."""
+"""Report text: dollars with banker's rounding, percent and R-squared with fixed decimals."""
 
 from __future__ import annotations
 
@@ -13,12 +13,12 @@ def dollars_text(c: Column) -> Column:
 
 def percent_text(c: Column, places: int = 2) -> Column:
     """Fixed decimals and a percent sign: 20.3712 gives '20.37%'."""
-    return F.when(c.isNotNull(), F.concat(F.format_string(f"%.{places}f", F.bround(c, places)), F.lit("%")))
+    return F.when(c.isNotNull(), F.concat(F.format_string(f"%.{places}f", c), F.lit("%")))
 
 
 def fixed_text(c: Column, places: int = 4, missing: str = "NA") -> Column:
     """Fixed decimals, or the missing marker for null."""
-    return F.coalesce(F.format_string(f"%.{places}f", F.bround(c, places)), F.lit(missing))
+    return F.when(c.isNotNull(), F.format_string(f"%.{places}f", c)).otherwise(F.lit(missing))
 
 
 def round_to(c: Column, step: float) -> Column:
