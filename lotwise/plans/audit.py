@@ -65,3 +65,12 @@ def export_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null count of every landed listings column."""
     return audit.null_counts(read_table(spark, data_dir, "listings"))
+
+
+# Null counts of every listings column in table order, as a check of ``column_null_counts``.
+COLUMN_NULL_COUNTS_SQL = """
+WITH u AS (
+  UNPIVOT (SELECT sum(CASE WHEN COLUMNS(*) IS NULL THEN 1 ELSE 0 END) FROM listings)
+  ON COLUMNS(*) INTO NAME column_name VALUE null_count)
+SELECT CAST(c.ordinal_position AS INTEGER) AS position, u.column_name, CAST(u.null_count AS BIGINT) AS null_count
+FROM u JOIN information_schema.columns c ON c.table_name = 'listings' AND c.column_name = u.column_name"""

@@ -23,7 +23,8 @@ from pyspark.ml.functions import vector_to_array
 from lotwise.functions.report import dollars_text, fixed_text, percent_text, round_to
 from lotwise.functions.stats import student_t_quantile
 from lotwise.functions.text import normalize_make
-from lotwise.functions.tiers import MARKET_TIERS, route_tier, tier_ordinal
+from lotwise.functions.tiers import (EXOTIC_MAKES, GERMAN_LUXURY, GERMAN_PREMIUM, MARKET_TIERS, route_tier,
+                                     tier_ordinal)
 from lotwise.operators import dedup, fence, forest, sampling, segments
 from lotwise.plans import imputation
 from lotwise.session import work_root
@@ -279,6 +280,26 @@ def tier_routing(spark: SparkSession, data_dir: str) -> DataFrame:
                       route_tier("year", make_norm, "miles").alias("tier"))
 
 
+def _in_list(names) -> str:
+    return ", ".join(f"'{n}'" for n in names)
+
+
+# The routing rules in SQL, as a check of ``tier_routing``; a CASE with a null
+# comparison falls through just as the rules say.
+TIER_ROUTING_SQL = f"""
+WITH r AS (
+  SELECT request_id, upper(trim(make, ' ' || chr(9) || chr(13) || chr(10))) AS make_norm, year, miles
+  FROM valuation_requests)
+SELECT request_id, make_norm, CASE
+  WHEN make_norm IN ({_in_list(GERMAN_LUXURY)}) AND year >= 2022 THEN 'Mid-Range'
+  WHEN make_norm = 'PORSCHE' AND year >= 2023 THEN 'Premium'
+  WHEN miles > 100000 OR (year < 2015 AND miles > 80000) THEN 'Budget'
+  WHEN make_norm IN ({_in_list(EXOTIC_MAKES)}) THEN 'Premium'
+  WHEN make_norm IN ({_in_list(GERMAN_PREMIUM)}) AND year >= 2020 THEN 'Mid-Range'
+  ELSE 'Affordable' END AS tier
+FROM r"""
+
+
 def value_requests(spark: SparkSession, requests: DataFrame, models: str) -> DataFrame:
     """Route each request to a tier and price it with the saved tier model, to the nearest 100 dollars."""
     make_norm = normalize_make("make")
