@@ -39,7 +39,7 @@ def enrich_fill(listings: DataFrame, dim: DataFrame, cols=ENRICHED) -> DataFrame
     return keyed.unionByName(bare).select(*listings.columns, F.col("filled_columns").cast("int"))
 
 
-def key_batches(keys: DataFrame, key: str = "vin", size: int = 50, shards: int = 64) -> DataFrame:
+def key_batches(keys: DataFrame, key: str = "vin", size: int = 50, shards: int = 1024) -> DataFrame:
     """Cut distinct keys into batches of ``size``: all full except at most the last.
 
     Keys are numbered without a global sort: each hash shard numbers its own
