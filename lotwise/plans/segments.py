@@ -101,12 +101,27 @@ SELECT tier, days_since_start,
 FROM model WHERE days_since_start IS NOT NULL GROUP BY tier, days_since_start"""
 _MODE = """(SELECT {c} FROM (SELECT {c}, count(*) AS k, min(ingest_seq) AS f FROM model m2
             WHERE m2.tier = m.tier AND {c} IS NOT NULL GROUP BY {c}) ORDER BY k DESC, f LIMIT 1)"""
-SEGMENT_PROFILE_SQL = "WITH " + fence.MODEL_CTE.replace("body_type AS fenced_body_type", "body_type") + f"""
+_PROFILE_CTE = fence.MODEL_CTE.replace("body_type AS fenced_body_type", "body_type")
+_PROFILE_SELECT = f"""
 SELECT tier, CAST(count(*) AS BIGINT) AS n_rows, median(miles) AS median_miles, median(dom_active) AS median_dom_active,
        median(dos_active) AS median_dos_active, CAST(median(year) AS DOUBLE) AS median_year,
        {_MODE.format(c='make')} AS modal_make, {_MODE.format(c='body_type')} AS modal_body_type,
        {fence.BODY_SIMPLE_SQL.format(c=_MODE.format(c='body_type'))} AS body_simple
-FROM model m GROUP BY tier"""
+FROM model m"""
+SEGMENT_PROFILE_SQL = "WITH " + _PROFILE_CTE + _PROFILE_SELECT + " GROUP BY tier"
+# Each eligible tier's profile aged one day and 40 miles per step over a 90-day horizon.
+FORECAST_FEATURE_GRID_SQL = "WITH " + _PROFILE_CTE + f""",
+ok AS (SELECT tier FROM model WHERE {_COMPLETE} GROUP BY tier HAVING count(*) >= 100),
+prof AS ({_PROFILE_SELECT} WHERE tier IN (SELECT tier FROM ok) GROUP BY tier),
+lim AS (SELECT max(days_since_start) AS last_day,
+               (SELECT min(last_seen_date) FROM fence WHERE tier <> 'Exotic') AS start FROM model),
+g AS (SELECT prof.*, r.h, CAST(lim.last_day + r.h AS INTEGER) AS dss,
+             CAST(lim.start + CAST(lim.last_day + r.h AS INTEGER) AS DATE) AS d
+      FROM prof CROSS JOIN lim CROSS JOIN range(1, 91) r(h))
+SELECT dss AS days_since_start, d AS date, median_miles + 40 * h AS miles, median_dom_active + h AS dom_active,
+       median_dos_active AS dos_active, median_year AS year, modal_make AS make, body_simple,
+       CAST(month(d) AS INTEGER) AS sold_month, CAST(floor((dayofyear(d) - 1) / 7) + 1 AS INTEGER) AS sold_week, tier
+FROM g"""
 _HIST = """WITH {cte}, v AS (SELECT {expr} AS v FROM model),
 b AS (SELECT min(v) AS lo, max(v) AS hi FROM v),
 c AS (SELECT CASE WHEN b.hi = b.lo THEN 1 ELSE least(CAST(floor((v.v - b.lo) / ((b.hi - b.lo) / 60.0)) AS INTEGER) + 1, 60) END AS bin,
