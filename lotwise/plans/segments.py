@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise.operators import fence, segments, trends
 from lotwise.plans.market import deduplicated
+from lotwise.session import work_root
 
 
 def _modelled(spark: SparkSession, data_dir: str, keep: tuple = ()) -> DataFrame:
@@ -36,12 +37,15 @@ def rare_make_pooling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_feature_grid(spark: SparkSession, data_dir: str, horizon: int = 90) -> DataFrame:
     """The 90-day forward feature grid of each eligible tier's typical vehicle."""
-    fenced = fence.quality_fence(deduplicated(spark, data_dir))
-    modelled = fence.model_ready(fenced, keep=("body_type",))
+    # The eligibility counts, the profiles and both scalars read one written copy
+    # of the modelling set, so the listings are deduplicated and fenced once.
+    work_root(spark)
+    modelled = _modelled(spark, data_dir, keep=("body_type", "last_seen_date")).checkpoint()
     ok = segments.eligible_segments(modelled).filter("eligible").select("tier")
     profiles = segments.segment_profile(modelled).join(F.broadcast(ok), "tier", "left_semi")
     last_day = modelled.select(F.max("days_since_start")).scalar()
-    return segments.forecast_grid(profiles, last_day, fence.first_sale_date(fenced), horizon)
+    start = modelled.select(F.min("last_seen_date")).scalar()
+    return segments.forecast_grid(profiles, last_day, start, horizon)
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
