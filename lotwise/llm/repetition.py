@@ -101,7 +101,7 @@ def figures(texts: list[bytes], passage: int) -> np.ndarray:
     return out
 
 
-def repetition(text: Column | str, passage: int = 10) -> Column:
+def repetition(text: Column | str, passage: int = 20) -> Column:
     """``FIGURES`` of a text column as a struct of longs; a null text counts as empty.
 
     ``n_repeat_words`` counts words in runs of three or more that occur twice in the text,
@@ -125,10 +125,11 @@ def repetition(text: Column | str, passage: int = 10) -> Column:
     return run(text)
 
 
-def keeps(found: Column, max_share: float = 0.3, max_repeat: int = 200) -> Column:
+def keeps(found: Column, max_share: float = 0.3, max_repeat: int = 100) -> Column:
     """Whether a text's repeated passages stay within both limits, from its ``repetition`` struct.
 
     At most ``max_share`` of the words may lie in repeated passages, and no passage that
-    repeats may have more than ``max_repeat`` words.
+    repeats may have more than ``max_repeat`` words. A heading or sentence that comes back
+    is too short to count as a passage, so short texts may hold one twice.
     """
     return (found["passage_words"] <= max_share * found["n_words"]) & (found["longest_repeat"] <= max_repeat)
