@@ -61,13 +61,13 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", key: str = "doc_id
     vocabulary = Path(tokenizer).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode_to_numpy
+        encode = encoder(vocabulary).encode_ordinary
         for whole in batches:
             for at in range(0, whole.num_rows, DOCS_AT_ONCE):
                 part = whole.slice(at, DOCS_AT_ONCE)
                 doc, start, length, tokens, total = [], [], [], [], []
                 for i, body in enumerate(utf8(part["body"])):
-                    ids = np.append(encode(body.decode(errors="replace"), disallowed_special=()), end_id).astype("<u4")
+                    ids = np.array([*encode(body.decode(errors="replace")), end_id], "<u4")
                     first = 0
                     for size in binary_lengths(len(ids), longest):
                         doc.append(i)
