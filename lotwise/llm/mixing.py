@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: Draws are multiples of 2 ** -53, so terms beyond this many deviations above the mean never decide one.
 DEVIATIONS = 12
+#: Sources whose rates are sent to every executor at most; a longer list is joined by a shuffle.
+FEW_SOURCES = 10_000
 
 
 def tempered_rates(docs: DataFrame, by: str = "source", text: str = "text", temperature: float = 0.5,
@@ -51,6 +53,8 @@ def mix(docs: DataFrame, rates: DataFrame, by: str = "source", key: str = "doc_i
     null in ``rates``. The columns are those of ``docs``.
     """
     steps = rates.where(F.col("rate") > 0).select(F.col(by).alias("__name"), poisson_steps(F.col("rate")).alias("__steps"))
+    if rates.limit(FEW_SOURCES + 1).count() <= FEW_SOURCES:
+        steps = F.broadcast(steps)
     point = F.xxhash64(F.lit(seed), F.col(key), F.col(text))
     drawn = (docs.withColumn("__point", point)
              .join(steps, F.col(by).eqNullSafe(F.col("__name")))
