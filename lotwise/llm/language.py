@@ -97,9 +97,10 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
     # Twice as many rows as needed come from the low end of the hash range, however common a language is.
     edge = named.groupBy("name").agg((F.lit(-(2.0**63)) + 2.0**64 * (2 * max_texts + 50) / F.count("*")).alias("edge"))
     order = Window.partitionBy("name").orderBy("place", "own")
-    drawn = (named.join(edge, "name").where(F.col("place") <= F.col("edge"))
+    # build() refuses more than 64 languages, so 65 edges are enough.
+    drawn = (named.join(F.broadcast(edge.limit(65)), "name").where(F.col("place") <= F.col("edge"))
              .withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= max_texts).select("own", "name"))
-    # 64 languages of max_texts narrow rows are the most that build() takes.
+    # Each of the 65 languages has max_texts narrow rows at most.
     texts = (docs.select(F.col(key).alias("own"), F.col(lang).alias("name"), F.col(text).alias("body"))
              .join(F.broadcast(drawn), ["own", "name"]).select("name", "body"))
 
