@@ -5,68 +5,33 @@ from __future__ import annotations
 import math
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the regularised incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 1000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return h
-
-
-def incomplete_beta(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1) / (a + b + 2):
-        return math.exp(lbeta) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(lbeta) * _betacf(b, a, 1 - x) / b
-
-
-def student_t_cdf(t: float, df: float) -> float:
-    x = df / (df + t * t)
-    tail = 0.5 * incomplete_beta(df / 2.0, 0.5, x)
-    return 1.0 - tail if t > 0 else tail
-
-
-def student_t_quantile(p: float, df: float) -> float:
-    """Quantile of Student's t by bisection on its distribution function (to double precision)."""
+def student_t_within(angle: float, df: int) -> float:
+    """Chance that a Student t variable lies within ``sqrt(df) * tan(angle)`` of zero.
+
+    For a whole number of degrees of freedom this is a finite sum in powers of the cosine.
+    """
+    odd = df % 2
+    cosine = math.cos(angle)
+    power = 2 + odd
+    term = cosine if odd else 1.0
+    total = term if df > 1 else 0.0
+    while power < df and term > 1e-18:
+        term *= cosine * cosine * (power - 1) / power
+        total += term
+        power += 2
+    part = math.sin(angle) * total
+    return 2 / math.pi * (angle + part) if odd else part
+
+
+def student_t_quantile(p: float, df: int) -> float:
+    """Quantile of Student's t for whole ``df``, by halving the angle's range; NaN outside 0 < p < 1."""
     if not 0 < p < 1 or df <= 0:
         return math.nan
-    if p == 0.5:
-        return 0.0
-    lo, hi = -1.0, 1.0
-    while student_t_cdf(lo, df) > p:
-        lo *= 2
-    while student_t_cdf(hi, df) < p:
-        hi *= 2
-    for _ in range(200):
-        mid = (lo + hi) / 2
-        if student_t_cdf(mid, df) < p:
-            lo = mid
+    low, high = 0.0, math.pi / 2
+    for _ in range(100):
+        middle = (low + high) / 2
+        if student_t_within(middle, df) < abs(2 * p - 1):
+            low = middle
         else:
-            hi = mid
-        if hi - lo <= 1e-15 * max(1.0, abs(mid)):
-            break
-    return (lo + hi) / 2
+            high = middle
+    return math.copysign(math.sqrt(df) * math.tan(low), p - 0.5)

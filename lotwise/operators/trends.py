@@ -115,39 +115,3 @@ def loess(df: DataFrame, x: str, y: str, by: str = "tier", span: float = 0.75, p
               .when(c("_k") == 2, num2 / det2)
               .otherwise(c("t0") / c("s0")))
     return m.select(by, c("point").cast("int").alias("point"), "x_point", fitted.alias("fitted"))
-
-
-def trend_band(df: DataFrame, x: str, y: str, by: str = "tier", t_quantile: Column | None = None) -> DataFrame:
-    """Per group, the least-squares line through (x, y) with its 95% confidence band at every row.
-
-    ``t_quantile`` is the Student t 0.975 quantile for n - 2 degrees of freedom;
-    by default it is computed from n with a series accurate to about 1e-10.
-    """
-    rows = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
-    st = rows.groupBy(by).agg(
-        F.count(F.lit(1)).alias("_n"), F.avg(x).alias("_mx"), F.avg(y).alias("_my"),
-        F.regr_sxx(y, x).alias("_sxx"), F.regr_sxy(y, x).alias("_sxy"), F.regr_syy(y, x).alias("_syy"))
-    st = st.withColumn("_b", F.col("_sxy") / F.col("_sxx")).withColumn("_a", F.col("_my") - F.col("_b") * F.col("_mx"))
-    sse = F.greatest(F.col("_syy") - F.col("_b") * F.col("_sxy"), F.lit(0.0))
-    st = st.withColumn("_s", F.sqrt(sse / (F.col("_n") - 2)))
-    st = st.withColumn("_t", t_quantile if t_quantile is not None else student_t_975(F.col("_n") - 2))
-    # One row per group, so the broadcast is bounded by the number of groups.
-    j = rows.join(F.broadcast(st), by)
-    fit = F.col("_a") + F.col("_b") * F.col(x)
-    half = F.col("_t") * F.col("_s") * F.sqrt(1 / F.col("_n") + F.pow(F.col(x) - F.col("_mx"), 2) / F.col("_sxx"))
-    return j.select(by, x, fit.alias("fit"), (fit - half).alias("lower"), (fit + half).alias("upper"))
-
-
-def student_t_975(df: Column) -> Column:
-    """0.975 quantile of Student's t with ``df`` degrees of freedom (Cornish-Fisher series).
-
-    The expansion around the normal quantile z = 1.959963984540054 has error
-    well under 1e-9 for df >= 30 and about 1e-6 at df = 10.
-    """
-    z = 1.959963984540054
-    v = df.cast("double")
-    g1 = (z ** 3 + z) / 4
-    g2 = (5 * z ** 5 + 16 * z ** 3 + 3 * z) / 96
-    g3 = (3 * z ** 7 + 19 * z ** 5 + 17 * z ** 3 - 15 * z) / 384
-    g4 = (79 * z ** 9 + 776 * z ** 7 + 1482 * z ** 5 - 1920 * z ** 3 - 945 * z) / 92160
-    return z + g1 / v + g2 / F.pow(v, 2) + g3 / F.pow(v, 3) + g4 / F.pow(v, 4)

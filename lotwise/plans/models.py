@@ -25,9 +25,10 @@ from lotwise.functions.stats import student_t_quantile
 from lotwise.functions.text import normalize_make
 from lotwise.functions.tiers import (EXOTIC_MAKES, GERMAN_LUXURY, GERMAN_PREMIUM, MARKET_TIERS, route_tier,
                                      tier_ordinal)
-from lotwise.operators import dedup, fence, forest, sampling, segments
+from lotwise.operators import forest, sampling, segments
 from lotwise.plans import imputation
-from lotwise.session import work_root
+from lotwise.plans.modelling import modelling_set
+from lotwise.session import run_folder, work_root
 from lotwise.sources.tables import read_table
 
 REG_NUMERIC = ["year", "miles", "dom_active", "dos_active", "days_since_start", "sold_month", "sold_week"]
@@ -51,18 +52,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _modelled(listings: DataFrame) -> DataFrame:
-    return fence.model_ready(fence.quality_fence(dedup.sighting_dedup(listings)))
-
-
-def regression_rows(listings: DataFrame) -> DataFrame:
-    """Complete rows of the eligible tiers with the log-price label."""
-    return segments.eligible_rows(_modelled(listings)).withColumn("label", F.ln("price"))
+def split_rows(modelled: DataFrame) -> DataFrame:
+    """Complete rows of the eligible tiers with the log-price label and a reproducible 80/20
+    'train'/'test' split drawn from ``ingest_seq``."""
+    return sampling.bernoulli_split(segments.eligible_rows(modelled).withColumn("label", F.ln("price")), "ingest_seq", 0.2)
 
 
 def holdout_rows(listings: DataFrame) -> DataFrame:
-    """Regression rows with a reproducible 80/20 'train'/'test' split drawn from ``ingest_seq``."""
-    return sampling.bernoulli_split(regression_rows(listings), "ingest_seq", 0.2)
+    """The split rows of a listings table."""
+    return split_rows(modelling_set(listings))
 
 
 def folded_rows(split_rows: DataFrame, k: int = N_FOLDS) -> DataFrame:
@@ -117,13 +115,13 @@ def train_tier_models(spark: SparkSession, listings: DataFrame, out_dir: str, tr
     ``metrics``, ``importance`` and ``skipped`` (tiers with too few complete rows).
     """
     out_dir = out_dir.rstrip("/")
-    split = holdout_rows(listings)
+    modelled = modelling_set(listings)
+    split = split_rows(modelled)
     folds = folded_rows(split, k)
     rows = split.join(folds.select("ingest_seq", "fold"), "ingest_seq", "left")
     # Every fit reads these rows again; a written table cuts the lineage once.
     rows.write.mode("overwrite").parquet(f"{out_dir}/rows")
     rows = spark.read.parquet(f"{out_dir}/rows")
-    modelled = _modelled(listings)
     eligibility = segments.eligible_segments(modelled)
     eligibility.filter(~F.col("eligible")).write.mode("overwrite").parquet(f"{out_dir}/skipped")
     tiers = [r["tier"] for r in eligibility.filter("eligible").select("tier").collect()]
@@ -155,13 +153,13 @@ def train_tier_models(spark: SparkSession, listings: DataFrame, out_dir: str, tr
         [(t, f, float(v)) for t, _, _, _, names, imp in fitted for f, v in zip(names, imp)],
         "tier string, feature string, importance double").write.mode("overwrite").parquet(f"{out_dir}/importance")
 
-    preds = None
+    preds = spark.createDataFrame([], "ingest_seq long, tier string, actual_price double, predicted_price double")
     for tier, path, *_ in fitted:
         test = rows.filter((F.col("tier") == tier) & (F.col("split") == "test"))
         part = PipelineModel.load(path).transform(test).select(
             "ingest_seq", "tier", F.col("price").alias("actual_price"),
             F.exp("prediction").alias("predicted_price"))
-        preds = part if preds is None else preds.unionByName(part)
+        preds = preds.unionByName(part)
     preds.write.mode("overwrite").parquet(f"{out_dir}/holdout_predictions")
     preds = spark.read.parquet(f"{out_dir}/holdout_predictions")
     counts = rows.groupBy("tier").agg(F.count_if(F.col("split") == "train").alias("n_train"),
@@ -176,7 +174,9 @@ def _fingerprint(spark: SparkSession, data_dir: str) -> str:
     listings = read_table(spark, data_dir, "listings")
     r = listings.agg(F.count(F.lit(1)).alias("n"),
                      F.sum(F.xxhash64(*listings.columns).cast("decimal(38,0)")).alias("h")).first()
-    text = f"{os.path.abspath(data_dir) if '://' not in data_dir else data_dir}|{r['n']}|{r['h']}"
+    settings = (REG_NUMERIC, REG_CATEGORICAL, GRID_MTRY, GRID_MIN_N, N_FOLDS, PRICE_TREES, CLASSIFIER_TREES,
+                CLASSIFIER_MTRY, CLASSIFIER_MIN_N, forest.MAX_DEPTH, forest.MAX_BINS, forest.RARE_SHARE, forest.SEED)
+    text = f"{os.path.abspath(data_dir) if '://' not in data_dir else data_dir}|{r['n']}|{r['h']}|{settings}"
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -201,7 +201,7 @@ def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_rows(listings: DataFrame) -> DataFrame:
     """Modelling rows with the tier and every classifier predictor present."""
-    return _modelled(listings).filter(segments.all_present(["tier", *CLS_NUMERIC, *CLS_CATEGORICAL]))
+    return modelling_set(listings).filter(segments.all_present(["tier", *CLS_NUMERIC, *CLS_CATEGORICAL]))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,20 +243,26 @@ def _manifest(spark: SparkSession, models: str) -> list:
     return spark.read.parquet(f"{models}/manifest").collect()
 
 
-def tier_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tier's encoded, standardised predictors of its regression rows, by the saved encoding."""
-    models = model_dir(spark, data_dir)
-    rows = spark.read.parquet(f"{models}/rows")
-    out = None
-    for m in _manifest(spark, models):
-        encoding = PipelineModel(stages=PipelineModel.load(m["path"]).stages[:-1])
-        part = encoding.transform(rows.filter(F.col("tier") == m["tier"])).select(
-            "ingest_seq", "tier", "split", F.lit(m["features"]).alias("feature_names"),
-            vector_to_array("features").alias("features"))
-        out = part if out is None else out.unionByName(part)
+def feature_matrix(rows: DataFrame) -> DataFrame:
+    """Each tier's rows encoded and standardised by what its training rows hold."""
+    out = rows.sparkSession.createDataFrame(
+        [], "ingest_seq long, tier string, split string, feature_names array<string>, features array<double>")
+    for tier in sorted(r.tier for r in rows.select("tier").distinct().collect()):  # four tiers at most
+        own = rows.filter(F.col("tier") == tier)
+        encoding, names = forest.fit_encoding(own.filter(F.col("split") == "train"), REG_NUMERIC, REG_CATEGORICAL)
+        out = out.unionByName(encoding.transform(own).select(
+            "ingest_seq", "tier", "split", F.array(*map(F.lit, names)).alias("feature_names"),
+            vector_to_array("features").alias("features")))
     return out
 
 
+def tier_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tier's encoded, standardised predictors of its complete rows."""
+    path = run_folder(spark, "split_rows")
+    holdout_rows(read_table(spark, data_dir, "listings")).write.parquet(path)
+    return feature_matrix(spark.read.parquet(path))
+
+
 def predict_with_models(spark: SparkSession, models: str, rows: DataFrame, numeric=REG_NUMERIC) -> DataFrame:
     """Rows with a ``tier`` column priced by that tier's saved model; null without a model or
     when a numeric predictor is null. Adds ``has_model`` and ``predicted_price`` (dollars)."""

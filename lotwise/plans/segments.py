@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.operators import fence, segments, trends
-from lotwise.plans.market import deduplicated
-from lotwise.session import work_root
+from lotwise.plans.modelling import fenced_rows, modelling_set
+from lotwise.sources.tables import read_table
 
 
 def _modelled(spark: SparkSession, data_dir: str, keep: tuple = ()) -> DataFrame:
-    return fence.model_ready(fence.quality_fence(deduplicated(spark, data_dir)), keep=keep)
+    return modelling_set(read_table(spark, data_dir, "listings"), keep)
 
 
 def eligible_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_tier_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily price count, mean, minimum and maximum per tier."""
-    fenced = fence.quality_fence(deduplicated(spark, data_dir))
+    fenced = fenced_rows(read_table(spark, data_dir, "listings"))
     return segments.daily_price_series(fence.model_ready(fenced), fence.first_sale_date(fenced))
 
 
@@ -35,12 +35,8 @@ def rare_make_pooling(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.rare_make_pooling(segments.complete_rows(_modelled(spark, data_dir)))
 
 
-def forecast_feature_grid(spark: SparkSession, data_dir: str, horizon: int = 90) -> DataFrame:
-    """The 90-day forward feature grid of each eligible tier's typical vehicle."""
-    # The eligibility counts, the profiles and both scalars read one written copy
-    # of the modelling set, so the listings are deduplicated and fenced once.
-    work_root(spark)
-    modelled = _modelled(spark, data_dir, keep=("body_type", "last_seen_date")).checkpoint()
+def feature_grid(modelled: DataFrame, horizon: int = 90) -> DataFrame:
+    """The forward grid of each eligible tier, from rows that keep ``body_type`` and ``last_seen_date``."""
     ok = segments.eligible_segments(modelled).filter("eligible").select("tier")
     profiles = segments.segment_profile(modelled).join(F.broadcast(ok), "tier", "left_semi")
     last_day = modelled.select(F.max("days_since_start")).scalar()
@@ -48,6 +44,11 @@ def forecast_feature_grid(spark: SparkSession, data_dir: str, horizon: int = 90)
     return segments.forecast_grid(profiles, last_day, start, horizon)
 
 
+def forecast_feature_grid(spark: SparkSession, data_dir: str, horizon: int = 90) -> DataFrame:
+    """The 90-day forward feature grid of each eligible tier's typical vehicle."""
+    return feature_grid(_modelled(spark, data_dir, keep=("body_type", "last_seen_date")), horizon)
+
+
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sold prices of the modelling set over 60 equal-width bins."""
     return trends.histogram(_modelled(spark, data_dir).select("price"), "price", 60)

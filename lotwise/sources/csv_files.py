@@ -8,12 +8,19 @@ TRUE or FALSE.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_TEXT = "NA"
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# One field, quoted or bare, and what ends it.
+_FIELDS = re.compile(r'("(?:[^"]|"")*"|)([^,\n]*)(,|\n|\Z)')
 
 
 def _field(name: str, dtype: T.DataType):
@@ -30,34 +37,54 @@ def _field(name: str, dtype: T.DataType):
     return F.coalesce(F.when(c.isNotNull(), text), F.lit(NULL_TEXT))
 
 
-def _with_header(header: str):
-    def run(batches):
-        import pandas as pd
-        yield pd.DataFrame({"value": [header]})
-        yield from batches
-    return run
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with the rows as CSV; every part file starts with the header line."""
     spark = df.sparkSession
-    header = ",".join(df.columns)
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     try:
-        lines = df.select(F.concat_ws(",", *[_field(f.name, f.dataType) for f in df.schema.fields]).alias("value"))
-        # The pandas step only puts the header line in front of each partition's lines.
-        lines.mapInPandas(_with_header(header), "value string").write.mode("overwrite").text(path)
+        line = F.concat_ws(",", *[_field(f.name, f.dataType) for f in df.schema.fields])
+        # The low 33 bits of the id count the rows of a partition.
+        first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+        header = F.lit(",".join(df.columns) + "\n")
+        df.select(F.when(first, F.concat(header, line)).otherwise(line).alias("value")).write.mode("overwrite").text(path)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
+def _records(text: str) -> Iterator[list[str | None]]:
+    """The records of one file without its header; a bare NA is None, a quoted one is text."""
+    record: list[str | None] = []
+    header = True
+    for quoted, bare, end in _FIELDS.findall(text):
+        if not record and not quoted and not bare and not end:
+            return  # what follows the last line break
+        record.append(quoted[1:-1].replace('""', '"') if quoted else None if bare == NULL_TEXT else bare)
+        if end != ",":
+            if not header:
+                yield record
+            record, header = [], False
+
+
 def read_csv(spark, path: str, schema: T.StructType) -> DataFrame:
-    """Read a file written by ``write_csv`` back with the given types; bare NA is null."""
+    """Read files written by ``write_csv`` back with the given types; only a bare NA is null.
+
+    Spark's CSV reader takes a quoted NA for a null too, so each part file is cut into fields here.
+    """
+    width = len(schema)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content in batch["content"]:
+                records = _records(content.as_py().decode("utf-8"))
+                while rows := list(islice(records, 10_000)):
+                    if any(len(r) != width for r in rows):
+                        raise ValueError(f"a record does not have {width} fields")
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)], schema.names)
+
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = (spark.read.schema(text).option("header", True).option("multiLine", True)
-           .option("quote", '"').option("escape", '"').option("nullValue", NULL_TEXT)
-           .option("mode", "FAILFAST").csv(path))
+    raw = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
+           .mapInArrow(parse, text))
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
