@@ -28,8 +28,11 @@ def enrich_fill(listings: DataFrame, dim: DataFrame, cols=ENRICHED) -> DataFrame
 
     Rows without a VIN skip the join, so a large null-VIN group never lands in
     one join partition. The dimension has one row per VIN, so the row count is
-    unchanged. ``filled_columns`` counts the values filled on each row.
+    unchanged. ``filled_columns`` counts the values filled on each row. Columns
+    that the listings lack are added.
     """
+    absent = {c: F.lit(None).cast(dim.schema[c].dataType) for c in cols if c not in listings.columns}
+    listings = listings.withColumns(absent) if absent else listings
     d = dim.select("vin", *[F.col(c).alias(f"_d_{c}") for c in cols])
     keyed = listings.filter(F.col("vin").isNotNull()).join(d, "vin", "left")
     filled = sum((F.col(c).isNull() & F.col(f"_d_{c}").isNotNull()).cast("int") for c in cols)

@@ -6,10 +6,14 @@ the rows, so the jobs stay cheap however many listings there are.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.functions.text import normalize_make
+from lotwise.functions.tiers import MODELLED_TIERS, route_tier
 from lotwise.operators import forest, segments
 from lotwise.plans import models
 from lotwise.plans.modelling import modelling_set
@@ -19,35 +23,47 @@ from lotwise.sources.tables import read_table
 
 #: Weight of the squared coefficients; it only steadies the fit of rare levels.
 PENALTY = 0.001
+#: The day from which valuation requests count their ``days_since_start``.
+REQUEST_EPOCH = dt.date(2026, 2, 10)
 
 
-def train_linear_models(listings: DataFrame, out_dir: str) -> DataFrame:
-    """Fit and save one linear price model per eligible tier; returns the holdout metrics.
+def fit_tiers(train: DataFrame, out_dir: str) -> None:
+    """Fit one model for each tier in ``train`` and save it with its encoding.
 
-    Writes under ``out_dir``: ``rows`` (complete rows with their split), ``skipped`` (tiers with
-    too few), ``models/<tier>``, ``manifest``, ``metrics`` and ``forecast`` (the forward grid with
-    ``predicted_price``). ``mean_rmse`` is the error of pricing every vehicle at its tier's mean.
+    Writes ``models/<tier>`` and a ``manifest`` under ``out_dir``.
     """
-    spark, out_dir = listings.sparkSession, out_dir.rstrip("/")
-    modelled = modelling_set(listings, keep=("body_type", "last_seen_date"))
-    segments.eligible_segments(modelled).where("not eligible").write.parquet(f"{out_dir}/skipped")
-    models.split_rows(modelled).write.parquet(f"{out_dir}/rows")
-    rows = spark.read.parquet(f"{out_dir}/rows")
+    spark = train.sparkSession
 
     def fit(tier: str):
         def run():
-            train = rows.where((F.col("tier") == tier) & (F.col("split") == "train"))
+            own = train.where(F.col("tier") == tier)
             model, numeric, categorical = forest.fit_pipeline(
-                train, models.REG_NUMERIC, models.REG_CATEGORICAL,
+                own, models.REG_NUMERIC, models.REG_CATEGORICAL,
                 lambda width: LinearRegression(regParam=PENALTY, standardization=False, solver="normal"))
             model.save(f"{out_dir}/models/{tier}")
             return tier, f"{out_dir}/models/{tier}", forest.feature_names(model, numeric, categorical)
         return run
 
-    tiers = sorted(r.tier for r in rows.select("tier").distinct().collect())  # four at most
+    tiers = sorted(r.tier for r in train.select("tier").distinct().collect())  # four at most
     fitted = forest.run_parallel([fit(tier) for tier in tiers])
     spark.createDataFrame(fitted, "tier string, path string, features array<string>").write.parquet(f"{out_dir}/manifest")
 
+
+def train_linear_models(listings: DataFrame, out_dir: str) -> DataFrame:
+    """Fit and save one linear price model per eligible tier; returns the holdout metrics.
+
+    Writes under ``out_dir``: ``rows`` (complete rows with their split), ``skipped`` (tiers with
+    too few), ``models/<tier>``, ``manifest``, ``metrics`` and ``forecast`` (the forward grid with
+    ``predicted_price``). ``mean_rmse`` is the error of pricing every vehicle at its tier's mean.
+    """
+    spark, out_dir = listings.sparkSession, out_dir.rstrip("/")
+    modelled = modelling_set(listings, keep=("body_type", "last_seen_date"))
+    segments.eligible_segments(modelled).where("not eligible").write.parquet(f"{out_dir}/skipped")
+    models.split_rows(modelled).write.parquet(f"{out_dir}/rows")
+    rows = spark.read.parquet(f"{out_dir}/rows")
+
+    fit_tiers(rows.where("split = 'train'"), out_dir)
+
     priced = models.predict_with_models(spark, out_dir, rows.where("split = 'test'"))
     means = rows.groupBy("tier").agg(F.count_if(F.col("split") == "train").alias("n_train"),
                                      F.count_if(F.col("split") == "test").alias("n_test"),
@@ -80,3 +96,42 @@ def linear_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tier's typical vehicle priced 90 days ahead by its linear model."""
     return spark.read.parquet(f"{_trained(spark, data_dir)}/forecast")
+
+
+def depreciation_curve(spark: SparkSession, data_dir: str, days: int = 90, miles_per_day: float = 40.0) -> DataFrame:
+    """What each requested vehicle is worth on its day and the next ``days``, driven on as usual."""
+    make_norm = normalize_make("make")
+    day = F.col("day")
+    aged = (read_table(spark, data_dir, "valuation_requests")
+            .withColumn("tier", route_tier("year", make_norm, "miles")).withColumn("make", make_norm)
+            .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days))))
+            .withColumn("miles", F.col("miles") + miles_per_day * day)
+            .withColumn("dom_active", F.col("dom_active") + day)
+            .withColumn("days_since_start", F.col("days_since_start") + day)
+            .withColumn("date", F.date_add(F.lit(REQUEST_EPOCH), F.col("days_since_start")))
+            .withColumn("sold_month", F.month("date"))
+            .withColumn("sold_week", (F.floor((F.dayofyear("date") - 1) / 7) + 1).cast("int")))
+    priced = models.predict_with_models(spark, _trained(spark, data_dir), aged)
+    return priced.select("request_id", "day", "date", "tier", "miles", "predicted_price")
+
+
+def valuation_backtest(spark: SparkSession, data_dir: str, days: int = 90, block_days: int = 30) -> DataFrame:
+    """How well models trained on older sales price the last ``days`` of sales, by routed tier and block of days."""
+    out = run_folder(spark, "valuation_backtest")
+    complete = segments.complete_rows(modelling_set(read_table(spark, data_dir, "listings")))
+    last = complete.where(F.col("tier").isin(*MODELLED_TIERS)).select(F.max("days_since_start")).scalar()
+    rows = complete.where(F.col("tier").isin(*MODELLED_TIERS)).withColumn("after", F.col("days_since_start") - (last - days))
+    rows.withColumn("label", F.ln("price")).write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+
+    means = rows.where("after <= 0").groupBy("tier").agg(F.count("*").alias("n_train"), F.avg("price").alias("mean_price"))
+    means = means.where(F.col("n_train") >= segments.MIN_TRAINING_ROWS)
+    # One row for each tier.
+    fit_tiers(rows.where("after <= 0").join(F.broadcast(means.select("tier")), "tier", "left_semi"), out)
+    judged = rows.where("after > 0").withColumn("tier", route_tier("year", normalize_make("make"), "miles"))
+    priced = (models.predict_with_models(spark, out, judged).where("has_model").join(F.broadcast(means), "tier")
+              .withColumn("block", F.ceil(F.col("after") / block_days).cast("int")))
+    groups = ["tier", "block", "n_train"]
+    flat = priced.groupBy(*groups).agg(F.sqrt(F.avg((F.col("price") - F.col("mean_price")) ** 2)).alias("mean_rmse"))
+    return (forest.dollar_metrics(priced, groups, actual="price").withColumnRenamed("n", "n_test").join(flat, groups)
+            .select("tier", "block", "n_train", "n_test", "rmse", "mae", "mape", "mean_rmse"))

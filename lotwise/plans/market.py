@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.calendar import sighting_columns
@@ -80,3 +80,27 @@ def stage_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(ord_).alias("ord"), F.lit(stage).alias("stage"), "n_rows", F.lit(ncols).alias("n_columns"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def repeat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each resale of a vehicle beside its sale before: days between, price change and miles driven."""
+    sales = deduplicated(spark, data_dir).where("vin is not null and last_seen_at is not null")
+    earlier = Window.partitionBy("vin").orderBy("last_seen_at")
+
+    def change(c: str):
+        return F.col(c) - F.lag(c).over(earlier)
+
+    return sales.select(
+        "vin", "ingest_seq", F.lag("ingest_seq").over(earlier).alias("previous_seq"),
+        (change("last_seen_at") / 86400).alias("days_between"), change("price").alias("price_change"),
+        change("miles").alias("miles_driven")).where("previous_seq is not null")
+
+
+REPEAT_SALES_SQL = f"""
+WITH {fence.DEDUP_CTE}
+SELECT vin, ingest_seq, lag(ingest_seq) OVER w AS previous_seq,
+       (last_seen_at - lag(last_seen_at) OVER w) / 86400.0 AS days_between,
+       price - lag(price) OVER w AS price_change, miles - lag(miles) OVER w AS miles_driven
+FROM dedup WHERE vin IS NOT NULL AND last_seen_at IS NOT NULL
+WINDOW w AS (PARTITION BY vin ORDER BY last_seen_at)
+QUALIFY previous_seq IS NOT NULL"""

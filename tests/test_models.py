@@ -56,16 +56,17 @@ def test_tuning_grid_and_selection(spark, trained):
         assert chosen[0]["mean_rmse"] == min(r["mean_rmse"] for r in rows)
 
 
-def test_saved_model_reloads_and_predicts_the_same(spark, trained):
+def test_a_fresh_load_repeats_the_written_predictions(spark, trained):
     out, _ = trained
     manifest = spark.read.parquet(f"{out}/manifest").collect()
     rows = spark.read.parquet(f"{out}/rows").filter("split = 'test'")
+    written = {r["ingest_seq"]: r["predicted_price"] for r in spark.read.parquet(f"{out}/holdout_predictions").collect()}
+    fresh = {}
     for m in manifest:
-        a = PipelineModel.load(m["path"]).transform(rows.filter(F.col("tier") == m["tier"]))
-        b = PipelineModel.load(m["path"]).transform(rows.filter(F.col("tier") == m["tier"]))
-        pa = {r["ingest_seq"]: r["prediction"] for r in a.select("ingest_seq", "prediction").collect()}
-        pb = {r["ingest_seq"]: r["prediction"] for r in b.select("ingest_seq", "prediction").collect()}
-        assert pa == pb and pa
+        scored = PipelineModel.load(m["path"]).transform(rows.filter(F.col("tier") == m["tier"]))
+        fresh |= {r["ingest_seq"]: math.exp(r["prediction"]) for r in scored.select("ingest_seq", "prediction").collect()}
+    assert fresh.keys() == written.keys() and fresh
+    assert all(math.isclose(fresh[k], written[k], rel_tol=1e-9) for k in fresh)
 
 
 def test_importance_sums_to_one(spark, trained):
