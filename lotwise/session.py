@@ -10,16 +10,17 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app: str = "lotwise", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app: str = "lotwise", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create or fetch a session with the settings every job assumes.
 
     UTC session time, adaptive execution (partition coalescing and skew-join
-    splitting) and Arrow transfer for the few pandas steps.
+    splitting) and Arrow transfer for the few pandas steps. A local session shuffles
+    into 8 partitions and a cluster session into Spark's own default, unless told otherwise:
+    adaptive execution merges partitions that are too small, but never adds any.
     """
     builder = (
         SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -28,6 +29,10 @@ def build_session(master: str = "local[*]", app: str = "lotwise", shuffle_partit
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if master.startswith("local"):
         # In local mode the driver JVM also runs every task.
         builder = builder.config("spark.driver.memory", "8g")
