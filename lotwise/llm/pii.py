@@ -18,7 +18,7 @@ FORMS = {
     "card": r"[0-9](?:[ -]?[0-9]){13,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: What a text must hold for a form to match at all.
+#: What a text must hold for a form to match at all; the others need two digits or capitals side by side.
 MARKS = {"email": "@", "ip": ".", "phone": "+"}
 #: Words that look like identifiers, whose meaning only the words before them can tell.
 IDENTIFIER = r"(?<![A-Za-z0-9])[A-Z]{0,4}+-?[0-9](?:-?[0-9A-Z]){4,33}+(?![A-Za-z0-9])"
@@ -57,7 +57,7 @@ def located(text: Column, pattern: str, mark: str | None = None) -> Column:
     Spark returns matches without places. Splitting the text by the same pattern gives the
     gaps between them, and adding up the lengths of both gives the places, in characters.
     """
-    here = F.contains(text, F.lit(mark)) if mark else text.rlike("[0-9]{5}|[0-9][ -][0-9]|[0-9A-Z]-?[0-9]")
+    here = F.contains(text, F.lit(mark)) if mark else text.rlike("[0-9]-?[0-9A-Z]|[0-9] [0-9]")
     nothing = F.array().cast("array<string>")
     matches = F.when(here, F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).otherwise(nothing)
     gaps = F.when(here, F.split(text, pattern, -1)).otherwise(nothing)
