@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from lotwise.functions.calendar import epoch_to_date, week_block
 from lotwise.functions.text import normalize_make, trim_ws
 from lotwise.functions.tiers import MARKET_TIERS, market_tier, simplify_body
+from lotwise.operators.quantiles import exact_quantiles
 
 FENCE_COLUMNS = ("ingest_seq", "vin", "year", "make", "body_type", "price", "miles", "dom_active",
                  "dos_active", "last_seen_date", "sold_month", "sold_week", "tier")
@@ -83,20 +84,20 @@ def tier_levels(spark: SparkSession, tiers=MARKET_TIERS) -> DataFrame:
 def tier_summary(fenced: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """Rows, median price and median mileage per market tier, empty tiers included.
 
-    Exact medians keep one count per distinct value of the tier. With
-    ``approx_accuracy`` the medians come from a bounded-memory quantile sketch
-    (rank error about 1 / accuracy), which is the form to use at large scale.
+    Exact medians read the rows three times, so pass a written table. With
+    ``approx_accuracy`` the medians come from a quantile sketch instead (rank error
+    about 1 / accuracy), which takes a single pass.
     """
     if approx_accuracy is None:
-        med_p, med_m = F.median("price"), F.median("miles")
+        counts = fenced.groupBy("tier").agg(F.count(F.lit(1)).alias("n_rows"))
+        medians = exact_quantiles(fenced, "tier", ["price", "miles"]).select(
+            "tier", F.col("price")[0].alias("median_price"), F.col("miles")[0].alias("median_miles"))
+        agg = counts.join(F.broadcast(medians), "tier", "left")  # one row per tier
     else:
-        med_p = F.percentile_approx("price", 0.5, approx_accuracy)
-        med_m = F.percentile_approx("miles", 0.5, approx_accuracy)
-    agg = fenced.groupBy("tier").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        med_p.cast("double").alias("median_price"),
-        med_m.cast("double").alias("median_miles"),
-    )
+        agg = fenced.groupBy("tier").agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.percentile_approx("price", 0.5, approx_accuracy).cast("double").alias("median_price"),
+            F.percentile_approx("miles", 0.5, approx_accuracy).cast("double").alias("median_miles"))
     levels = tier_levels(fenced.sparkSession)
     # The aggregate has one row per tier, so broadcasting it is bounded by the tier count.
     return (levels.join(F.broadcast(agg), "tier", "left")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.tiers import MODELLED_TIERS, simplify_body
 from lotwise.operators.fence import tier_levels
+from lotwise.operators.quantiles import exact_quantiles
 
 # Predictors of the price models, and the label they explain.
 REGRESSION_FEATURES = ("year", "make", "body_simple", "miles", "dom_active", "dos_active",
@@ -61,13 +62,12 @@ def group_mode(df: DataFrame, by: str, col: str, order: str = "ingest_seq") -> D
 def segment_profile(modelled_with_body: DataFrame, tiers=MODELLED_TIERS) -> DataFrame:
     """Typical vehicle per modelled tier: medians, modal make and modal fenced body type."""
     rows = modelled_with_body.filter(F.col("tier").isin(*tiers))
-    medians = rows.groupBy("tier").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.median("miles").alias("median_miles"), F.median("dom_active").alias("median_dom_active"),
-        F.median("dos_active").alias("median_dos_active"), F.median("year").cast("double").alias("median_year"))
+    measures = ["miles", "dom_active", "dos_active", "year"]
+    medians = exact_quantiles(rows, "tier", measures).select("tier", *[F.col(c)[0].alias(f"median_{c}") for c in measures])
+    counts = rows.groupBy("tier").agg(F.count(F.lit(1)).alias("n_rows"))
     make = group_mode(rows, "tier", "make").withColumnRenamed("make", "modal_make")
     body = group_mode(rows, "tier", "body_type").withColumnRenamed("body_type", "modal_body_type")
-    return (medians.join(make, "tier", "left").join(body, "tier", "left")
+    return (counts.join(medians, "tier", "left").join(make, "tier", "left").join(body, "tier", "left")
             .select("tier", "n_rows", "median_miles", "median_dom_active", "median_dos_active", "median_year",
                     "modal_make", "modal_body_type", simplify_body("modal_body_type").alias("body_simple")))
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lotwise.operators.quantiles import exact_quantiles
+
 
 def histogram(values: DataFrame, col: str, bins: int = 60) -> DataFrame:
     """Equal-width bins over [min, max], left-closed, the maximum in the last bin; empty bins kept.
@@ -39,9 +41,8 @@ def linear_trend(df: DataFrame, x: str, y: str, by: str = "tier") -> DataFrame:
 def box_stats(df: DataFrame, col: str = "price", by: str = "tier", coef: float = 1.5) -> DataFrame:
     """Quartiles (linear interpolation), IQR, whiskers within ``coef`` IQR, and outlier count."""
     rows = df.filter(F.col(col).isNotNull())
-    q = rows.groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(col, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
+    q = rows.groupBy(by).agg(F.count(F.lit(1)).alias("n")).join(
+        exact_quantiles(rows, by, [col], (0.25, 0.5, 0.75)).withColumnRenamed(col, "_q"), by)
     q = q.select(by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     # One row per group, so the broadcast is bounded by the number of tiers.

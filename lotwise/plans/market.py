@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions.calendar import sighting_columns
 from lotwise.operators import dedup, fence
+from lotwise.plans.modelling import fenced_rows
 from lotwise.sources.tables import read_table
 
 
@@ -48,7 +49,7 @@ def model_ready_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, median price and median mileage per market tier."""
-    return fence.tier_summary(fenced(spark, data_dir))
+    return fence.tier_summary(fenced_rows(read_table(spark, data_dir, "listings")))
 
 
 def approx_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
