@@ -19,6 +19,7 @@ from lotwise.plans import models
 from lotwise.plans.modelling import modelling_set
 from lotwise.plans.segments import feature_grid
 from lotwise.session import run_folder
+from lotwise.sources.csv_files import export_csv
 from lotwise.sources.tables import read_table
 
 #: Weight of the squared coefficients; it only steadies the fit of rare levels.
@@ -98,6 +99,11 @@ def linear_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{_trained(spark, data_dir)}/forecast")
 
 
+def forecast_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the 90-day forecast as CSV, verify the round trip, return the rows read back."""
+    return export_csv(linear_price_forecast(spark, data_dir), f"{run_folder(spark, 'forecast_csv')}/forecast")
+
+
 def depreciation_curve(spark: SparkSession, data_dir: str, days: int = 90, miles_per_day: float = 40.0) -> DataFrame:
     """What each requested vehicle is worth on its day and the next ``days``, driven on as usual."""
     make_norm = normalize_make("make")

@@ -3,8 +3,7 @@
 Training is one job, ``train_tier_models``: it writes the regression rows with
 their split, the cross-validated grid, one saved model per eligible tier, a
 manifest, holdout predictions, metrics and importances under one folder. The
-query functions below train into a folder keyed by a fingerprint of the
-listings table (inside the session's checkpoint folder) the first time and read
+query functions below train the first time they meet a listings table and read
 the written tables afterwards, so valuation and forecasting load the saved
 models instead of retraining.
 """
@@ -13,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -120,15 +120,15 @@ def train_tier_models(spark: SparkSession, listings: DataFrame, out_dir: str, tr
     folds = folded_rows(split, k)
     rows = split.join(folds.select("ingest_seq", "fold"), "ingest_seq", "left")
     # Every fit reads these rows again; a written table cuts the lineage once.
-    rows.write.mode("overwrite").parquet(f"{out_dir}/rows")
+    rows.write.parquet(f"{out_dir}/rows")
     rows = spark.read.parquet(f"{out_dir}/rows")
     eligibility = segments.eligible_segments(modelled)
-    eligibility.filter(~F.col("eligible")).write.mode("overwrite").parquet(f"{out_dir}/skipped")
+    eligibility.filter(~F.col("eligible")).write.parquet(f"{out_dir}/skipped")
     tiers = [r["tier"] for r in eligibility.filter("eligible").select("tier").collect()]
 
     tuning = tune_forests(rows.filter(F.col("split") == "train"), tiers, grid_mtry, grid_min_n, k, trees,
                           max_depth, parallelism)
-    tuning.write.mode("overwrite").parquet(f"{out_dir}/tuning")
+    tuning.write.parquet(f"{out_dir}/tuning")
     chosen = {r["tier"]: (r["mtry"], r["min_n"]) for r in
               spark.read.parquet(f"{out_dir}/tuning").filter("selected").collect()}
 
@@ -138,7 +138,7 @@ def train_tier_models(spark: SparkSession, listings: DataFrame, out_dir: str, tr
             train = rows.filter((F.col("tier") == tier) & (F.col("split") == "train"))
             model, num_used, cat_used = _price_fit(train, mtry, min_n, trees, max_depth)
             path = f"{out_dir}/models/{tier}"
-            model.write().overwrite().save(path)
+            model.save(path)
             names = forest.feature_names(model, num_used, cat_used)
             importance = model.stages[-1].featureImportances.toArray().tolist()
             return tier, path, mtry, min_n, names, importance
@@ -148,10 +148,10 @@ def train_tier_models(spark: SparkSession, listings: DataFrame, out_dir: str, tr
     manifest = spark.createDataFrame(
         [(t, p, m, n, names) for t, p, m, n, names, _ in fitted],
         "tier string, path string, mtry int, min_n int, features array<string>")
-    manifest.write.mode("overwrite").parquet(f"{out_dir}/manifest")
+    manifest.write.parquet(f"{out_dir}/manifest")
     spark.createDataFrame(
         [(t, f, float(v)) for t, _, _, _, names, imp in fitted for f, v in zip(names, imp)],
-        "tier string, feature string, importance double").write.mode("overwrite").parquet(f"{out_dir}/importance")
+        "tier string, feature string, importance double").write.parquet(f"{out_dir}/importance")
 
     preds = spark.createDataFrame([], "ingest_seq long, tier string, actual_price double, predicted_price double")
     for tier, path, *_ in fitted:
@@ -160,13 +160,13 @@ def train_tier_models(spark: SparkSession, listings: DataFrame, out_dir: str, tr
             "ingest_seq", "tier", F.col("price").alias("actual_price"),
             F.exp("prediction").alias("predicted_price"))
         preds = preds.unionByName(part)
-    preds.write.mode("overwrite").parquet(f"{out_dir}/holdout_predictions")
+    preds.write.parquet(f"{out_dir}/holdout_predictions")
     preds = spark.read.parquet(f"{out_dir}/holdout_predictions")
     counts = rows.groupBy("tier").agg(F.count_if(F.col("split") == "train").alias("n_train"),
                                       F.count_if(F.col("split") == "test").alias("n_test"))
     metrics = forest.dollar_metrics(preds, ["tier"]).drop("n").join(counts, "tier")
     metrics.select("tier", "n_train", "n_test", "rmse", "mae", "mape", "rsq") \
-        .write.mode("overwrite").parquet(f"{out_dir}/metrics")
+        .write.parquet(f"{out_dir}/metrics")
     return spark.read.parquet(f"{out_dir}/metrics")
 
 
@@ -180,12 +180,23 @@ def _fingerprint(spark: SparkSession, data_dir: str) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
+def _trained_once(spark: SparkSession, data_dir: str, job: str, train: Callable) -> str:
+    """The folder of a finished training on this listings table; ``train`` runs if there is none.
+
+    Every training has a folder of its own and is listed only once it has finished, so sessions
+    that share the work folder never read or replace each other's unfinished models.
+    """
+    done = f"{work_root(spark)}/trained/{job}/{_fingerprint(spark, data_dir)}"
+    if not _exists(spark, done):
+        out = run_folder(spark, job)
+        train(spark, read_table(spark, data_dir, "listings"), out)
+        spark.createDataFrame([(out,)], "folder string").write.parquet(f"{done}/run={os.path.basename(out)}")
+    return spark.read.parquet(done).agg(F.min("folder")).first()[0]
+
+
 def model_dir(spark: SparkSession, data_dir: str) -> str:
     """The trained-model folder of this listings table, trained on first use."""
-    out = f"{work_root(spark)}/tier_models/{_fingerprint(spark, data_dir)}"
-    if not _exists(spark, f"{out}/metrics"):
-        train_tier_models(spark, read_table(spark, data_dir, "listings"), out)
-    return out
+    return _trained_once(spark, data_dir, "price_forests", train_tier_models)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,9 +348,9 @@ def price_forecast_90d(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_price_forecast(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the forecast table and a CSV copy (header, predicted_price last) under ``out_dir``."""
     fc = price_forecast_90d(spark, data_dir)
-    fc.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/forecast")
+    fc.write.parquet(f"{out_dir.rstrip('/')}/forecast")
     stored = spark.read.parquet(f"{out_dir.rstrip('/')}/forecast")
-    stored.orderBy("tier", "days_since_start").write.mode("overwrite").option("header", True) \
+    stored.orderBy("tier", "days_since_start").write.option("header", True) \
         .csv(f"{out_dir.rstrip('/')}/forecast_csv")
     return stored
 
@@ -393,13 +404,13 @@ def train_tier_classifier(spark: SparkSession, listings: DataFrame, out_dir: str
     out_dir = out_dir.rstrip("/")
     rows = sampling.stratified_split(classifier_rows(listings), "tier", "ingest_seq")
     rows = rows.withColumn("label", (tier_ordinal("tier") - 1).cast("double"))
-    rows.write.mode("overwrite").parquet(f"{out_dir}/classifier_rows")
+    rows.write.parquet(f"{out_dir}/classifier_rows")
     rows = spark.read.parquet(f"{out_dir}/classifier_rows")
     train = rows.filter(F.col("split") == "train")
     model, _, _ = forest.fit_pipeline(
         train, CLS_NUMERIC, CLS_CATEGORICAL,
         lambda width: forest.forest_classifier(mtry, min_n, width, trees, max_depth), standardize=False)
-    model.write().overwrite().save(f"{out_dir}/classifier")
+    model.save(f"{out_dir}/classifier")
     scored = model.transform(rows.filter(F.col("split") == "test"))
     levels = F.array(*[F.lit(t) for t in MARKET_TIERS])
     pairs = scored.select(F.element_at(levels, F.col("prediction").cast("int") + 1).alias("predicted"),
@@ -410,15 +421,12 @@ def train_tier_classifier(spark: SparkSession, listings: DataFrame, out_dir: str
     # 25 level pairs at most on each side.
     matrix = grid.join(F.broadcast(counts), ["predicted", "actual"], "left").select(
         "predicted", "actual", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
-    matrix.write.mode("overwrite").parquet(f"{out_dir}/confusion")
+    matrix.write.parquet(f"{out_dir}/confusion")
     return spark.read.parquet(f"{out_dir}/confusion")
 
 
 def _confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = f"{work_root(spark)}/tier_models/{_fingerprint(spark, data_dir)}"
-    if not _exists(spark, f"{out}/confusion"):
-        train_tier_classifier(spark, read_table(spark, data_dir, "listings"), out)
-    return spark.read.parquet(f"{out}/confusion")
+    return spark.read.parquet(f"{_trained_once(spark, data_dir, 'tier_classifier', train_tier_classifier)}/confusion")
 
 
 def tier_classifier_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def _field(name: str, dtype: T.DataType):
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with the rows as CSV; every part file starts with the header line."""
+    """Write the rows as CSV to the new folder ``path``; every part file starts with the header line."""
     spark = df.sparkSession
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -47,7 +47,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         # The low 33 bits of the id count the rows of a partition.
         first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
         header = F.lit(",".join(df.columns) + "\n")
-        df.select(F.when(first, F.concat(header, line)).otherwise(line).alias("value")).write.mode("overwrite").text(path)
+        df.select(F.when(first, F.concat(header, line)).otherwise(line).alias("value")).write.text(path)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
 
@@ -104,3 +104,11 @@ def verify_round_trip(written: DataFrame, read_back: DataFrame) -> None:
     extra = read_back.exceptAll(written).limit(1).count()
     if missing or extra:
         raise ValueError("CSV round trip changed the rows")
+
+
+def export_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to ``path`` and return them as read back; raises if the two differ."""
+    write_csv(rows, path)
+    back = read_csv(rows.sparkSession, path, rows.schema)
+    verify_round_trip(rows, back)
+    return back
