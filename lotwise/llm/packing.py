@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -23,19 +23,20 @@ DOCS_AT_ONCE = 256
 
 @lru_cache(maxsize=2)
 def encoder(vocabulary: str) -> tiktoken.Encoding:
-    """An encoder for the text of a byte-level BPE ``tokenizer.json``.
+    """An encoder for a byte-level BPE ``tokenizer.json``.
 
     The file writes each byte as a character: printable ones as themselves, the rest as
     the characters from 256 on, in order. In such files the id of a token is its merge rank.
-    Names of special tokens that stand in a text are ordinary text.
+    The file's added tokens are special ones here: each stands for one id wherever its name
+    stands in a text, and is never merged with what surrounds it.
     """
     plain = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
     other = [b for b in range(256) if b not in plain]
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
     parsed = json.loads(vocabulary)
-    special = {t["content"] for t in parsed["added_tokens"]}
+    special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
     ranks = {bytes(byte[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def binary_lengths(tokens: int, longest: int) -> list[int]:
@@ -61,7 +62,7 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", key: str = "doc_id
     vocabulary = Path(tokenizer).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode_ordinary
+        encode = partial(encoder(vocabulary).encode, allowed_special="all", disallowed_special=())
         for whole in batches:
             for at in range(0, whole.num_rows, DOCS_AT_ONCE):
                 part = whole.slice(at, DOCS_AT_ONCE)

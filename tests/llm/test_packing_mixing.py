@@ -17,11 +17,10 @@ VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.jso
 def test_pieces_restore_every_document(spark, data_root, folder):
     docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet").select("doc_id", "text", "source")
     odd = [(-1, None, "x"), (-2, "", "x"), (None, "tab\t two  blanks   \n\n end ", "x"), (-3, "<|endoftext|> it's we'll ٣٤ ½ 漢字 🙂", "x"),
-           (-4, "a" * 50_000, "x"), (-5, "   　x", "x")]
+           (-6, "one  <|endoftext|><|endoftext|>\n two <|endoftext|", "x"), (-4, "a" * 50_000, "x"), (-5, "   　x", "x")]
     docs = docs.union(spark.createDataFrame(odd, docs.schema))
     pieces = packing.pack(docs, VOCABULARY).collect()
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     texts = [(r.doc_id, r.text or "") for r in docs.collect()]
     want = Counter((k, tuple(e.ids) + (1,)) for (k, _), e in zip(texts, tokenizer.encode_batch([t for _, t in texts], add_special_tokens=False)))
     got, ids = Counter(), []
