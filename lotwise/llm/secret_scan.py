@@ -26,6 +26,8 @@ MARKS = {"assign": ":=", "access": ["AKIA"], "hex": "0123456789abcdef"}
 WINDOW = 20
 #: Strings that a window is moved over, and the classes of their characters with the bits per character that give a secret away.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{20,}")
+#: Names and values of a candidate, as in ``NAME=value``; a last value keeps its padding.
+PART = re.compile(r"[^=]+(?:=+\Z)?")
 CLASSES = [(re.compile(r"[0-9]+"), 4.0), (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.1), (re.compile(r"[A-Za-z0-9+/=_-]+"), 3.9)]
 #: Harmless strings: words without digits, dashed or underscored names, UUIDs, repeated placeholders.
 ALLOWED = [
@@ -74,9 +76,10 @@ def find(text: str) -> list[tuple[int, int, int]]:
         if any(mark in text for mark in MARKS[kind]):
             spans += [(m.start(), place, m.end()) for m in pattern.finditer(text) if len(m[1]) >= least]
     known = sorted(spans)
-    for m in CANDIDATE.finditer(text):
+    for m in (part for c in CANDIDATE.finditer(text) for part in PART.finditer(text, c.start(), c.end())):
         value = m[0]
-        if any(a.fullmatch(value) for a in ALLOWED) or any(s < m.end() and m.start() < e for s, _, e in known):
+        if len(value) < WINDOW or any(a.fullmatch(value.rstrip("=")) for a in ALLOWED) or any(
+                s < m.end() and m.start() < e for s, _, e in known):
             continue
         threshold = next(t for c, t in CLASSES if c.fullmatch(value))
         spans += [(m.start() + s, len(FORMS), m.start() + e) for s, e in dense_stretches(value, threshold)]
