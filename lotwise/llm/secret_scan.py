@@ -24,11 +24,17 @@ KINDS = [*FORMS, "entropy"]
 MARKS = {"assign": ":=", "access": ["AKIA"], "hex": "0123456789abcdef"}
 
 WINDOW = 20
-#: Strings that a window is moved over, and the classes of their characters with the bits per character that give a secret away.
+#: Strings that may hold secrets.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{20,}")
 #: Names and values of a candidate, as in ``NAME=value``; a last value keeps its padding.
 PART = re.compile(r"[^=]+(?:=+\Z)?")
-CLASSES = [(re.compile(r"[0-9]+"), 4.0), (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.1), (re.compile(r"[A-Za-z0-9+/=_-]+"), 3.9)]
+#: Runs of one alphabet that a window is moved over, and the bits per character that give a secret
+#: away: about 19 of 20 windows of random characters of that alphabet reach them.
+ALPHABETS = [
+    (re.compile(r"[0-9]{20,}"), 2.64), (re.compile(r"[0-9a-f]{20,}|[0-9A-F]{20,}"), 3.04),
+    (re.compile(r"[A-Z2-7]{20,}|[a-z2-7]{20,}"), 3.48), (re.compile(r"[A-Z0-9]{20,}|[a-z0-9]{20,}"), 3.54),
+    (re.compile(r"[A-Za-z0-9+/=_-]{20,}"), 3.78),
+]
 #: Harmless strings: words without digits, dashed or underscored names, UUIDs, repeated placeholders.
 ALLOWED = [
     re.compile(r"[A-Za-z]+"), re.compile(r"[A-Za-z]*(?:[-_/][A-Za-z]*|[-_/][0-9]{1,4})+"),
@@ -65,6 +71,23 @@ def dense_stretches(value: str, threshold: float) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def harmless(value: str) -> bool:
+    """Whether a string is of an allowed form, padding aside."""
+    return any(a.fullmatch(value.rstrip("=")) for a in ALLOWED)
+
+
+def random_stretches(value: str) -> list[tuple[int, int]]:
+    """Stretches of ``value`` that look random for the alphabet they are written in, joined where they overlap."""
+    found = sorted((run.start() + s, run.start() + e) for runs, threshold in ALPHABETS for run in runs.finditer(value)
+                   if not harmless(run[0]) for s, e in dense_stretches(run[0], threshold))
+    joined: list[tuple[int, int]] = []
+    for start, end in found:
+        if joined and start <= joined[-1][1]:
+            start, end = joined[-1][0], max(end, joined.pop()[1])
+        joined.append((start, end))
+    return joined
+
+
 def find(text: str) -> list[tuple[int, int, int]]:
     """``(start, place of the kind in KINDS, end)`` of every secret in a text, in order.
 
@@ -77,12 +100,8 @@ def find(text: str) -> list[tuple[int, int, int]]:
             spans += [(m.start(), place, m.end()) for m in pattern.finditer(text) if len(m[1]) >= least]
     known = sorted(spans)
     for m in (part for c in CANDIDATE.finditer(text) for part in PART.finditer(text, c.start(), c.end())):
-        value = m[0]
-        if len(value) < WINDOW or any(a.fullmatch(value.rstrip("=")) for a in ALLOWED) or any(
-                s < m.end() and m.start() < e for s, _, e in known):
-            continue
-        threshold = next(t for c, t in CLASSES if c.fullmatch(value))
-        spans += [(m.start() + s, len(FORMS), m.start() + e) for s, e in dense_stretches(value, threshold)]
+        if len(m[0]) >= WINDOW and not harmless(m[0]) and not any(s < m.end() and m.start() < e for s, _, e in known):
+            spans += [(m.start() + s, len(FORMS), m.start() + e) for s, e in random_stretches(m[0])]
     return sorted(spans)
 
 
