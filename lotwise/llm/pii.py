@@ -18,10 +18,13 @@ FORMS = {
     "card": r"[0-9](?:[ -]?[0-9]){13,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-#: What a text must hold for a form to match at all; the others need two digits or capitals side by side.
+#: What a text must hold for a form to match at all; the others need a digit.
 MARKS = {"email": "@", "ip": ".", "phone": "+"}
-#: Words that look like identifiers, whose meaning only the words before them can tell.
-IDENTIFIER = r"(?<![A-Za-z0-9])[A-Z]{0,4}+-?[0-9](?:-?[0-9A-Z]){4,33}+(?![A-Za-z0-9])"
+#: What looks like an identifier, whose meaning only the words before it can tell: at least five letters
+#: and digits, one digit among them, in groups joined by single dots, hyphens or blanks. After a blank only
+#: a group with a digit goes on, or up to four capitals before one, so that plain words stay outside.
+IDENTIFIER = (r"(?<![A-Za-z0-9])(?<![A-Za-z0-9][.-])(?=[A-Za-z]*+(?:[.-][A-Za-z]++)*+[.-]?+[0-9])[A-Za-z0-9]"
+              r"(?:(?:[.-]| (?=(?:[A-Z]{1,4}+ )?+[A-Za-z]*+[0-9]))?+[A-Za-z0-9]){4,}+")
 FOUND = "identifier"
 KINDS = [*FORMS, FOUND]
 
@@ -57,7 +60,7 @@ def located(text: Column, pattern: str, mark: str | None = None) -> Column:
     Spark returns matches without places. Splitting the text by the same pattern gives the
     gaps between them, and adding up the lengths of both gives the places, in characters.
     """
-    here = F.contains(text, F.lit(mark)) if mark else text.rlike("[0-9]-?[0-9A-Z]|[0-9] [0-9]")
+    here = F.contains(text, F.lit(mark)) if mark else text.rlike("[0-9]")
     nothing = F.array().cast("array<string>")
     matches = F.when(here, F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).otherwise(nothing)
     gaps = F.when(here, F.split(text, pattern, -1)).otherwise(nothing)
@@ -87,9 +90,16 @@ def _scanned(docs: DataFrame, text: str, key: str) -> DataFrame:
         return F.transform(sound, lambda s: s.withField("kind", F.lit(KINDS.index(kind))))
 
     known = F.concat(*map(of, FORMS))
+    def apart(other: Column) -> Column:
+        """What stands before the first known span that the identifier runs into."""
+        met = F.filter("known", lambda s: (s["start"] < other["end"]) & (other["start"] < s["end"]))
+        size = F.coalesce(F.array_min(F.transform(met, lambda s: s["start"])), other["end"]) - other["start"]
+        value = F.regexp_replace(F.substring(other["value"], F.lit(1), size), "[ .-]+$", "")
+        return F.struct(other["start"].alias("start"), (other["start"] + F.length(value)).alias("end"),
+                        value.alias("value"), other["lead"].alias("lead"))
+
     return rows.select("own", "row_name", known.alias("known"), F.col(FOUND).alias("others")).withColumn(
-        "others", F.filter("others", lambda o: ~F.exists(
-            "known", lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"]))))
+        "others", F.filter(F.transform("others", apart), lambda o: o["value"].rlike(f"^{IDENTIFIER}$")))
 
 
 def row_name(key: Column, text: Column) -> Column:
