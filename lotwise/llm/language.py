@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lotwise.llm.texts import ngram_hashes, stretches, utf8
 
 NGRAM = 4
-#: The filters share one table of 2 ** FILTER_BITS slots; each n-gram sets its language's bit in three of them.
+#: Up to 64 languages share a row of 2 ** FILTER_BITS slots; each n-gram sets its language's bit in three of them.
 FILTER_BITS = 20
 SHIFTS = (44, 24, 4)
 #: Texts that each language is learned from at most, and how many of them must hold an n-gram.
@@ -34,15 +34,18 @@ def slots(grams: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """Bloom filters of all languages, sliced by bit: slot ``i`` holds one bit for each language."""
+    """Bloom filters of all languages, sliced by bit: language ``i`` has bit ``i % 64`` of the slots in row ``i // 64``."""
 
     names: list[str]
     table: np.ndarray
 
     def __post_init__(self) -> None:
-        bits = (self.table[:, None] >> np.arange(len(self.names), dtype=np.uint64)) & np.uint64(1)
         #: Chance that an unseen n-gram passes a language's filter by accident.
-        self.false_positive = bits.mean(axis=0) ** len(SHIFTS) if self.names else np.zeros(0)
+        self.false_positive = (self.members(self.table) / (1 << FILTER_BITS)) ** len(SHIFTS)
+
+    def members(self, masks: np.ndarray) -> np.ndarray:
+        """How many masks hold each language's bit; ``masks`` has a row for each row of the table."""
+        return np.array([np.count_nonzero(masks[i // 64] & np.uint64(1 << i % 64)) for i in range(len(self.names))])
 
     def predict(self, text: bytes) -> tuple[str, float]:
         """The language that holds most n-grams of the text, and its part of all languages' shares."""
@@ -50,10 +53,9 @@ class LanguageModel:
             return UNKNOWN, 0.0
         total, found = 0, np.zeros(len(self.names))
         for grams in hashes(text):
-            first, second, third = (self.table[s] for s in slots(grams))
-            masks = first & second & third
+            first, second, third = (self.table[:, s] for s in slots(grams))
             total += grams.size
-            found += [np.count_nonzero(masks & np.uint64(1 << i)) for i in range(len(self.names))]
+            found += self.members(first & second & third)
         share = np.maximum((found / max(total, 1) - self.false_positive) / (1 - self.false_positive), 0)
         best = int(share.argmax())
         return self.names[best], float(share[best] / share.sum()) if share.sum() > 0 else 0.0
@@ -72,14 +74,12 @@ class LanguageModel:
 
 
 def build(grams: dict[str, np.ndarray]) -> LanguageModel:
-    """Filters from each language's n-gram hashes; one table holds up to 64 languages."""
+    """Filters from each language's n-gram hashes."""
     names = sorted(grams)
-    if len(names) > 64:
-        raise ValueError(f"{len(names)} languages do not fit in one filter table of 64")
-    table = np.zeros(1 << FILTER_BITS, np.uint64)
+    table = np.zeros((-(-len(names) // 64), 1 << FILTER_BITS), np.uint64)
     for i, name in enumerate(names):
         for places in slots(grams[name]):
-            table[places] |= np.uint64(1 << i)
+            table[i // 64, places] |= np.uint64(1 << i % 64)
     return LanguageModel(names, table)
 
 
@@ -97,10 +97,10 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
     # Twice as many rows as needed come from the low end of the hash range, however common a language is.
     edge = named.groupBy("name").agg((F.lit(-(2.0**63)) + 2.0**64 * (2 * max_texts + 50) / F.count("*")).alias("edge"))
     order = Window.partitionBy("name").orderBy("place", "own")
-    # build() refuses more than 64 languages, so 65 edges are enough.
-    drawn = (named.join(F.broadcast(edge.limit(65)), "name").where(F.col("place") <= F.col("edge"))
+    # One row for each language.
+    drawn = (named.join(F.broadcast(edge), "name").where(F.col("place") <= F.col("edge"))
              .withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= max_texts).select("own", "name"))
-    # Each of the 65 languages has max_texts narrow rows at most.
+    # Each language has max_texts narrow rows at most.
     texts = (docs.select(F.col(key).alias("own"), F.col(lang).alias("name"), F.col(text).alias("body"))
              .join(F.broadcast(drawn), ["own", "name"]).select("name", "body"))
 
@@ -110,11 +110,13 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
             yield pa.RecordBatch.from_arrays(
                 [batch["name"], pa.array([f.tobytes() for f in found], pa.binary())], ["name", "grams"])
 
-    held: dict[str, list[np.ndarray]] = {}
-    for row in texts.mapInArrow(distinct, "name string, grams binary").toLocalIterator():
-        held.setdefault(row.name, []).append(np.frombuffer(row.grams, np.uint64))
-    grams = {}
-    for name, parts in held.items():
+    def common(texts: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(g.as_py(), np.uint64) for g in texts["grams"]]
         values, times = np.unique(np.concatenate(parts), return_counts=True)
-        grams[name] = values[times >= min(LEAST_TEXTS, len(parts))]
-    return build(grams)
+        kept = values[times >= min(LEAST_TEXTS, len(parts))]
+        return pa.table({"name": texts["name"][:1], "grams": pa.array([kept.tobytes()], pa.binary())})
+
+    # Languages are counted on the executors, so that only the n-grams they keep reach the driver.
+    shape = "name string, grams binary"
+    kept = texts.mapInArrow(distinct, shape).groupBy("name").applyInArrow(common, shape)
+    return build({row.name: np.frombuffer(row.grams, np.uint64) for row in kept.toLocalIterator()})

@@ -1,7 +1,6 @@
 """Quality and language models: held-out accuracy on the tables, and odd texts."""
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from lotwise.llm import language, quality, queries
@@ -62,7 +61,13 @@ def test_filters_hold_all_their_ngrams():
     grams = {n: np.random.default_rng(i).integers(0, 2**63, 3000, np.uint64) for i, n in enumerate("abc")}
     model = language.build(grams)
     for i, name in enumerate("abc"):
-        first, second, third = (model.table[s] for s in language.slots(grams[name]))
+        first, second, third = (model.table[0, s] for s in language.slots(grams[name]))
         assert ((first & second & third) >> np.uint64(i) & np.uint64(1)).all()
-    with pytest.raises(ValueError):
-        language.build({str(i): grams["a"] for i in range(65)})
+
+
+def test_any_number_of_languages_is_told_apart(spark):
+    """Invented languages, each with letters of its own."""
+    rows = [(n * 4 + i, "".join(chr(0x4E00 + 20 * n + (i + k) % 20) for k in range(60)), f"l{n}") for n in range(150) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = docs.select("lang", language.train(docs).classify("text").alias("f")).collect()
+    assert len(found) == 600 and all(r.f.lang == r.lang and r.f.score > 0.9 for r in found)
