@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 
 NULL_TEXT = "NA"
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# A part file is read by one task, so it holds so many records at most.
+FILE_RECORDS = 50_000
 # One field, quoted or bare, and what ends it.
 _FIELDS = re.compile(r'("(?:[^"]|"")*"|)([^,\n]*)(,|\n|\Z)')
 
@@ -45,9 +47,10 @@ def write_csv(df: DataFrame, path: str) -> None:
     try:
         line = F.concat_ws(",", *[_field(f.name, f.dataType) for f in df.schema.fields])
         # The low 33 bits of the id count the rows of a partition.
-        first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+        first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) % FILE_RECORDS == 0
         header = F.lit(",".join(df.columns) + "\n")
-        df.select(F.when(first, F.concat(header, line)).otherwise(line).alias("value")).write.text(path)
+        lines = df.select(F.when(first, F.concat(header, line)).otherwise(line).alias("value"))
+        lines.write.option("maxRecordsPerFile", FILE_RECORDS).text(path)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
 
@@ -56,7 +59,7 @@ def _records(text: str) -> Iterator[list[str | None]]:
     """The records of one file without its header; a bare NA is None, a quoted one is text."""
     record: list[str | None] = []
     header = True
-    for quoted, bare, end in _FIELDS.findall(text):
+    for quoted, bare, end in map(re.Match.groups, _FIELDS.finditer(text)):
         if not record and not quoted and not bare and not end:
             return  # what follows the last line break
         record.append(quoted[1:-1].replace('""', '"') if quoted else None if bare == NULL_TEXT else bare)

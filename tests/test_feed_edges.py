@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
 from pyspark.sql import functions as F
 
@@ -23,6 +24,26 @@ def test_csv_keeps_text_that_looks_like_a_null(spark, tmp_path):
         assert not part.stat().st_size or part.read_text().startswith("n,a,b\n")
 
 
+def test_csv_part_files_are_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILE_RECORDS", 3)
+    written = spark.range(8).selectExpr("id", "concat('a\n', id) AS a").coalesce(1)
+    csv_files.write_csv(written, str(tmp_path / "out"))
+    parts = [p.read_text() for p in (tmp_path / "out").glob("part-*")]
+    assert sorted(p.count('"a\n') for p in parts) == [2, 3, 3] and all(p.startswith("id,a\n") for p in parts)
+    back = csv_files.read_csv(spark, str(tmp_path / "out"), written.schema)
+    assert sorted(back.collect()) == sorted(written.collect())
+
+
+def test_csv_fields_are_not_held_all_at_once():
+    text = "a,b,c\n" + "1,2,3\n" * 200_000
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in csv_files._records(text)) == 200_000
+        assert tracemalloc.get_traced_memory()[1] < len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_first_run_starts_at_the_initial_day(spark, tmp_path):
     today = dt.date(2026, 6, 1)
     row = feed.resume_date(spark, str(tmp_path), today).first()
