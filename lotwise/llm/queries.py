@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.llm import language, mixing, packing, pii, quality, repetition, secret_scan, simhash, topk, warc
+from lotwise.llm import (bestfit, language, mixing, packing, periodic, pii, quality, ranked, repetition, secret_scan,
+                         simhash, topk, warc)
 from lotwise.session import work_root
 from lotwise.sources.tables import read_table
 
@@ -110,3 +111,28 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return (found.withColumn("passes", repetition.keeps(F.col("found"))).select("doc_id", "found.*", "passes")
             .withColumn("base_failed", base_failed).withColumn("kept", ~F.col("base_failed") & F.col("passes"))
             .drop("passes"))
+
+
+def best_fit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of the documents packed into few long sequences, with a checksum of their token ids."""
+    packed = bestfit.pack(read_table(spark, data_dir, "documents"),
+                          os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the longest one, and digests of all runs and of the collapsed text."""
+    found = docs.select("doc_id", periodic.periodic_runs("text").alias("found")).select("doc_id", "found.*")
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("length"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("top", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", (-F.col("top.length")).alias("length"), "top.period",
+        F.floor(-1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        _digest(lines).alias("runs_sha256"), _digest(F.col("collapsed")).alias("collapsed_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by their words."""
+    return ranked.search(read_table(spark, data_dir, "benchmark"), read_table(spark, data_dir, "documents"))
