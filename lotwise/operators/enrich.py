@@ -42,21 +42,25 @@ def enrich_fill(listings: DataFrame, dim: DataFrame, cols=ENRICHED) -> DataFrame
     return keyed.unionByName(bare).select(*listings.columns, F.col("filled_columns").cast("int"))
 
 
-def key_batches(keys: DataFrame, key: str = "vin", size: int = 50, shards: int = 1024) -> DataFrame:
-    """Cut distinct keys into batches of ``size``: all full except at most the last.
+def numbered_batches(keys: DataFrame, key: str = "vin", size: int = 50, shards: int = 1024, by: tuple = ()) -> DataFrame:
+    """``by, key, batch_no``: distinct keys cut into batches of ``size``, all full except at most the last.
 
     Keys are numbered without a global sort: each hash shard numbers its own
     keys, and shard offsets come from a running sum over the (tiny) per-shard
-    counts. ``batch_text`` is the batch's keys in ascending order joined by ';'.
+    counts. Each value of the columns ``by``, of which there are few, has batches of its own.
     """
-    sharded = keys.select(key).withColumn("_shard", F.pmod(F.xxhash64(key), F.lit(shards)))
-    numbered = sharded.withColumn("_rn", F.row_number().over(Window.partitionBy("_shard").orderBy(key)))
-    sizes = sharded.groupBy("_shard").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_shard", (F.sum("_n").over(Window.orderBy("_shard")) - F.col("_n")).alias("_off"))
-    # One row per shard, so the broadcast is bounded by ``shards``.
-    indexed = numbered.join(F.broadcast(offsets), "_shard").select(
-        key, ((F.col("_off") + F.col("_rn") - 1) / size).cast("bigint").alias("_b"))
-    indexed = indexed.withColumn("batch_no", (F.col("_b") + 1).cast("int"))
+    sharded = keys.select(*by, key).withColumn("_shard", F.pmod(F.xxhash64(key), F.lit(shards)))
+    numbered = sharded.withColumn("_rn", F.row_number().over(Window.partitionBy(*by, "_shard").orderBy(key)))
+    sizes = sharded.groupBy(*by, "_shard").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(*by).orderBy("_shard")) - F.col("_n")
+    # One row per shard and group, so the broadcast is bounded by their numbers.
+    return numbered.join(F.broadcast(sizes.select(*by, "_shard", before.alias("_off"))), [*by, "_shard"]).select(
+        *by, key, (F.floor((F.col("_off") + F.col("_rn") - 1) / size) + 1).cast("int").alias("batch_no"))
+
+
+def key_batches(keys: DataFrame, key: str = "vin", size: int = 50, shards: int = 1024) -> DataFrame:
+    """``numbered_batches`` with ``batch_text``, the batch's keys in ascending order joined by ';'."""
+    indexed = numbered_batches(keys, key, size, shards)
     texts = indexed.groupBy("batch_no").agg(
         F.array_join(F.sort_array(F.collect_list(key)), ";").alias("batch_text"))
     return indexed.join(texts, "batch_no").select(key, "batch_no", "batch_text")

@@ -9,9 +9,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lotwise.functions.report import dollars_text, fixed_text, percent_text
 from lotwise.functions.text import normalize_make
 from lotwise.functions.tiers import MODELLED_TIERS, route_tier
 from lotwise.operators import forest, segments
@@ -24,6 +25,8 @@ from lotwise.sources.tables import read_table
 
 #: Weight of the squared coefficients; it only steadies the fit of rare levels.
 PENALTY = 0.001
+#: Rows among which a predictor's values are exchanged at once.
+EXCHANGED_AT_ONCE = 10_000
 #: The day from which valuation requests count their ``days_since_start``.
 REQUEST_EPOCH = dt.date(2026, 2, 10)
 
@@ -79,9 +82,8 @@ def train_linear_models(listings: DataFrame, out_dir: str) -> DataFrame:
 
 
 def _trained(spark: SparkSession, data_dir: str) -> str:
-    out = run_folder(spark, "linear_models")
-    train_linear_models(read_table(spark, data_dir, "listings"), out)
-    return out
+    """The folder of this listings table's models, trained on first use."""
+    return models.trained_once(spark, data_dir, "linear_models", lambda _, listings, out: train_linear_models(listings, out))
 
 
 def linear_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +123,62 @@ def depreciation_curve(spark: SparkSession, data_dir: str, days: int = 90, miles
     return priced.select("request_id", "day", "date", "tier", "miles", "predicted_price")
 
 
+def exchanged(rows: DataFrame, predictors: list[str], key: str = "ingest_seq", group: str = "tier") -> DataFrame:
+    """``rows`` once for each predictor, named in ``predictor``, with its values exchanged at random within each group.
+
+    Rows are dealt to hash buckets of about ``EXCHANGED_AT_ONCE``. In each one the values move on by
+    one place in an order hashed for the predictor, so every value occurs as often as before.
+    """
+    # One count for each group.
+    sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / EXCHANGED_AT_ONCE).alias("_buckets"))
+    dealt = rows.join(F.broadcast(sizes), group).withColumn("_bucket", F.pmod(F.xxhash64(key), F.col("_buckets")))
+    bucket = Window.partitionBy(group, "_bucket")
+    for i, c in enumerate(predictors):
+        order = bucket.orderBy(F.xxhash64(F.lit(i), key), key)
+        every = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        last = F.row_number().over(order) == F.count("*").over(bucket)
+        dealt = dealt.withColumn(f"_new_{c}", F.when(last, F.first(c).over(every)).otherwise(F.lead(c).over(order)))
+    named = dealt.withColumn("predictor", F.explode(F.array(*map(F.lit, predictors))))
+    return named.select("predictor", *[
+        F.when(F.col("predictor") == c, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in predictors else F.col(c)
+        for c in rows.columns])
+
+
+def driver_importance(spark: SparkSession, trained: str) -> DataFrame:
+    """How much each predictor's exchange adds to the holdout error of the saved models under ``trained``."""
+    test = spark.read.parquet(f"{trained}/rows").where("split = 'test'")
+    priced = models.predict_with_models(spark, trained, exchanged(test, list(segments.REGRESSION_FEATURES)))
+    errors = priced.groupBy("tier", "predictor").agg(
+        F.sqrt(F.avg((F.col("price") - F.col("predicted_price")) ** 2)).alias("permuted_rmse"))
+    # One row for each tier.
+    known = F.broadcast(spark.read.parquet(f"{trained}/metrics").select("tier", "rmse"))
+    return errors.join(known, "tier").select("tier", "predictor", "rmse", "permuted_rmse",
+                                             (F.col("permuted_rmse") - F.col("rmse")).alias("added_error"))
+
+
+def price_driver_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which vehicle traits drive each tier's prices, by the saved linear models."""
+    return driver_importance(spark, _trained(spark, data_dir))
+
+
+def outlook(metrics: DataFrame, forecast: DataFrame, band: DataFrame) -> DataFrame:
+    """Each tier's model accuracy as text, beside the slope and the end of its forecast's trend line."""
+    slope = forecast.groupBy("tier").agg(F.regr_slope("predicted_price", "days_since_start").alias("daily_change"))
+    end = band.groupBy("tier").agg(F.max(F.struct("days_since_start", "fit", "lower", "upper")).alias("end"))
+    return metrics.join(slope, "tier", "left").join(end, "tier", "left").select(
+        "tier", dollars_text(F.col("rmse")).alias("rmse_text"), dollars_text(F.col("mae")).alias("mae_text"),
+        percent_text(F.col("mape")).alias("mape_text"), fixed_text(F.col("rsq")).alias("rsq_text"), "daily_change",
+        F.col("end.fit").alias("end_fit"), F.col("end.lower").alias("end_lower"), F.col("end.upper").alias("end_upper"))
+
+
+def price_outlook_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closing report per tier; the trend line and its band for all days are written beside it."""
+    trained, run = _trained(spark, data_dir), run_folder(spark, "price_outlook")
+    forecast = spark.read.parquet(f"{trained}/forecast")
+    models.trend_band(forecast, "days_since_start", "predicted_price").write.parquet(f"{run}/trend_band")
+    return outlook(spark.read.parquet(f"{trained}/metrics"), forecast, spark.read.parquet(f"{run}/trend_band"))
+
+
 def valuation_backtest(spark: SparkSession, data_dir: str, days: int = 90, block_days: int = 30) -> DataFrame:
     """How well models trained on older sales price the last ``days`` of sales, by routed tier and block of days."""
     out = run_folder(spark, "valuation_backtest")

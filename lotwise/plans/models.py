@@ -180,7 +180,7 @@ def _fingerprint(spark: SparkSession, data_dir: str) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
-def _trained_once(spark: SparkSession, data_dir: str, job: str, train: Callable) -> str:
+def trained_once(spark: SparkSession, data_dir: str, job: str, train: Callable) -> str:
     """The folder of a finished training on this listings table; ``train`` runs if there is none.
 
     Every training has a folder of its own and is listed only once it has finished, so sessions
@@ -196,7 +196,7 @@ def _trained_once(spark: SparkSession, data_dir: str, job: str, train: Callable)
 
 def model_dir(spark: SparkSession, data_dir: str) -> str:
     """The trained-model folder of this listings table, trained on first use."""
-    return _trained_once(spark, data_dir, "price_forests", train_tier_models)
+    return trained_once(spark, data_dir, "price_forests", train_tier_models)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,7 +426,7 @@ def train_tier_classifier(spark: SparkSession, listings: DataFrame, out_dir: str
 
 
 def _confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{_trained_once(spark, data_dir, 'tier_classifier', train_tier_classifier)}/confusion")
+    return spark.read.parquet(f"{trained_once(spark, data_dir, 'tier_classifier', train_tier_classifier)}/confusion")
 
 
 def tier_classifier_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
