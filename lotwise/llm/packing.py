@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
+from tokenizers import Tokenizer
 
 from lotwise.llm.texts import utf8
 
@@ -39,6 +40,19 @@ def encoder(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def whole_tokenizer(vocabulary: str) -> Tokenizer:
+    return Tokenizer.from_str(vocabulary)
+
+
+def token_ids(text: str, vocabulary: str) -> list[int]:
+    """The ids of a text, whose names of added tokens count as such."""
+    try:
+        return encoder(vocabulary).encode(text, allowed_special="all", disallowed_special=())
+    except ValueError:  # its pattern gives up on runs of about a million blanks
+        return whole_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 def binary_lengths(tokens: int, longest: int) -> list[int]:
     """Lengths that add up to ``tokens``: as many of ``longest`` as fit, then its binary digits, falling."""
     whole, rest = divmod(tokens, longest)
@@ -62,13 +76,12 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", key: str = "doc_id
     vocabulary = Path(tokenizer).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(encoder(vocabulary).encode, allowed_special="all", disallowed_special=())
         for whole in batches:
             for at in range(0, whole.num_rows, DOCS_AT_ONCE):
                 part = whole.slice(at, DOCS_AT_ONCE)
                 doc, start, length, tokens, total = [], [], [], [], []
                 for i, body in enumerate(utf8(part["body"])):
-                    ids = np.array([*encode(body.decode(errors="replace")), end_id], "<u4")
+                    ids = np.array([*token_ids(body.decode(errors="replace"), vocabulary), end_id], "<u4")
                     first = 0
                     for size in binary_lengths(len(ids), longest):
                         doc.append(i)

@@ -70,3 +70,18 @@ def test_tempered_rates_lift_small_sources_and_keep_the_size(spark):
     assert abs(rate["small"] / rate["big"] - 3) < 1e-9 and rate["none"] == 1.0
     assert abs(9000 * rate["big"] + 1000 * rate["small"] + 2 * rate[None] - 10_002) < 1e-6
     assert mixing.mix(docs.limit(0), mixing.tempered_rates(docs.limit(0))).count() == 0
+
+
+def test_very_long_runs_of_blanks(spark):
+    texts = ["x" + " " * 1_000_000 + "y", "a" + "\n" * 1_200_000 + "b<|endoftext|>"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = Tokenizer.from_file(VOCABULARY)
+    for key, text in enumerate(texts):
+        parts = packing.pack(rows.where(F.col("doc_id") == key), VOCABULARY).orderBy("start").collect()
+        assert b"".join(p.tokens for p in parts) == np.array(whole.encode(text, add_special_tokens=False).ids + [1], "<u4").tobytes()
+
+
+def test_steps_of_large_rates_take_time_in_proportion(spark):
+    (steps,), = spark.createDataFrame([(200_000.0,)], "rate double").select(mixing.poisson_steps(F.col("rate"))).collect()
+    draws = np.random.default_rng(1).poisson(200_000, 200_000)
+    assert all(abs((draws <= k).mean() - steps[k]) < 0.006 for k in (199_000, 200_000, 200_500)) and abs(steps[-1] - 1) < 1e-7
