@@ -92,6 +92,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
     without a key, text or language are left out; a table without any gives a model that
     answers ``und``.
     """
+    docs = docs.where(F.col(text).isNotNull())
     named = docs.select(F.col(key).alias("own"), F.col(lang).alias("name")).dropna().withColumn(
         "place", F.xxhash64("own"))
     # Twice as many rows as needed come from the low end of the hash range, however common a language is.

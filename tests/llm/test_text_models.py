@@ -71,3 +71,17 @@ def test_any_number_of_languages_is_told_apart(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = docs.select("lang", language.train(docs).classify("text").alias("f")).collect()
     assert len(found) == 600 and all(r.f.lang == r.lang and r.f.score > 0.9 for r in found)
+
+
+def test_a_language_is_learned_though_many_of_its_texts_are_null(spark):
+    """Made-up sentences in two languages, most rows of one without a text."""
+    french, english = "le chat mange une pomme dans la maison", "the cat eats an apple inside the house"
+    rows = [(i, french if i < 30 else None, "fr") for i in range(3030)] + [(i, english, "en") for i in range(4000, 4060)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.predict(b"une pomme dans la maison")[0] == "fr" and model.predict(b"an apple inside the house")[0] == "en"
+
+
+def test_books_send_a_bounded_number_of_features():
+    book = " ".join(f"word{i * 7919} {i}" for i in range(60_000)).encode()
+    found, shares = quality.strongest(book)
+    assert len(found) == len(shares) == quality.MAX_FEATURES < len(quality.features(book)[0])
