@@ -17,6 +17,8 @@ BUCKET_BITS = 17
 NGRAMS = (3, 4)
 #: Labelled texts that a model is fitted on at most.
 MAX_ROWS = 2000
+#: Buckets of one training text that are sent to the driver at most.
+MAX_FEATURES = 1 << 14
 
 
 def buckets(codes: np.ndarray) -> np.ndarray:
@@ -41,6 +43,15 @@ def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return found.astype(np.int32), (counts[found] / max(counts.sum(), 1)).astype(np.float32)
 
 
+def strongest(text: bytes, most: int = MAX_FEATURES) -> tuple[np.ndarray, np.ndarray]:
+    """The ``features`` of a text; of a book only the ``most`` buckets with the largest shares."""
+    found, shares = features(text)
+    if found.size > most:
+        kept = np.sort(np.argpartition(-shares, most)[:most])
+        found, shares = found[kept], shares[kept]
+    return found, shares
+
+
 @dataclass
 class QualityModel:
     """A trained classifier, reduced to one weight for each bucket.
@@ -108,7 +119,7 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "do
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [features(t) for t in utf8(batch["body"])]
+            found = [strongest(t) for t in utf8(batch["body"])]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([f.tobytes() for f, _ in found], pa.binary()),
                  pa.array([s.tobytes() for _, s in found], pa.binary()), batch["mark"]], ["found", "shares", "mark"])
