@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from math import log2
 
 import pyarrow as pa
@@ -99,8 +101,14 @@ def find(text: str) -> list[tuple[int, int, int]]:
         if any(mark in text for mark in MARKS[kind]):
             spans += [(m.start(), place, m.end()) for m in pattern.finditer(text) if len(m[1]) >= least]
     known = sorted(spans)
+    starts, ends = [s for s, _, _ in known], [0, *accumulate((e for _, _, e in known), max)]
+
+    def met(start: int, end: int) -> bool:
+        """Whether a known span overlaps; ``ends`` holds how far those before a place reach."""
+        return ends[bisect_left(starts, end)] > start
+
     for m in (part for c in CANDIDATE.finditer(text) for part in PART.finditer(text, c.start(), c.end())):
-        if len(m[0]) >= WINDOW and not harmless(m[0]) and not any(s < m.end() and m.start() < e for s, _, e in known):
+        if len(m[0]) >= WINDOW and not harmless(m[0]) and not met(m.start(), m.end()):
             spans += [(m.start() + s, len(FORMS), m.start() + e) for s, e in random_stretches(m[0])]
     return sorted(spans)
 
