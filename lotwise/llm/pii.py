@@ -28,8 +28,10 @@ IDENTIFIER = (r"(?<![A-Za-z0-9])(?<![A-Za-z0-9][.-])(?=[A-Za-z]*+(?:[.-][A-Za-z]
 FOUND = "identifier"
 KINDS = [*FORMS, FOUND]
 
-#: The two words that lead up to an instance are its pattern; they are sought in so many characters.
-LEAD, REACH = r"(\S+\s+\S+)\s*$", 80
+#: The two words that lead up to an instance are its pattern; they are sought backwards from it.
+LEAD = r"^\s*(\S+\s+\S+)"
+#: Matches that are added to a list one by one before a new list begins.
+LISTED = 256
 #: Rounds of scoring, instances added to a pattern's count to hold back rare ones, and the score that a pattern needs.
 ROUNDS, SMOOTHING, CONFIDENT = 3, 2, 0.7
 
@@ -65,17 +67,20 @@ def located(text: Column, pattern: str, mark: str | None = None) -> Column:
     matches = F.when(here, F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).otherwise(nothing)
     gaps = F.when(here, F.split(text, pattern, -1)).otherwise(nothing)
     both = F.arrays_zip(matches.alias("value"), gaps.alias("gap"))
-    empty = F.array().cast("array<struct<start:int,end:int,value:string,lead:string>>")
+    shape = "array<struct<start:int,end:int,value:string,lead:string>>"
 
     def add(held: Column, pair: Column) -> Column:
         start = held["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        lead = F.lower(F.regexp_extract(F.right(pair["gap"], F.lit(REACH)), LEAD, 1))
+        lead = F.lower(F.reverse(F.regexp_extract(F.reverse(pair["gap"]), LEAD, 1)))
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), lead.alias("lead"))
-        return F.when(pair["value"].isNull(), held).otherwise(
-            F.struct(end.alias("at"), F.concat(held["spans"], F.array(span)).alias("spans")))
+        full = F.size(held["spans"]) >= LISTED
+        return F.when(pair["value"].isNull(), held).otherwise(F.struct(
+            end.alias("at"), F.when(full, F.array(span)).otherwise(F.concat(held["spans"], F.array(span))).alias("spans"),
+            F.when(full, F.concat(held["before"], F.array(held["spans"]))).otherwise(held["before"]).alias("before")))
 
-    return F.aggregate(both, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add)["spans"]
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(shape).alias("spans"), F.array().cast(f"array<{shape}>").alias("before"))
+    return F.aggregate(both, start, add, lambda held: F.flatten(F.concat(held["before"], F.array(held["spans"]))))
 
 
 def _scanned(docs: DataFrame, text: str, key: str) -> DataFrame:
