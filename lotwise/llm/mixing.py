@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import pi
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,17 +31,21 @@ def tempered_rates(docs: DataFrame, by: str = "source", text: str = "text", temp
 def poisson_steps(rate: Column) -> Column:
     """The distribution function of a Poisson variable at 0, 1, 2, ... as an array.
 
-    Terms are kept as logarithms, so that large rates do not underflow.
+    Terms are kept as logarithms, so that large rates do not underflow. For these the steps far
+    below the mean are 0, and the first term that counts comes from Stirling's series.
     """
     last = F.ceil(rate + DEVIATIONS * F.sqrt(rate) + 2 * DEVIATIONS).cast("int")
-    start = F.struct((-rate).alias("term"), F.array(F.exp(-rate)).alias("steps"))
+    first = F.when(rate < 400, 0).otherwise(F.floor(rate - DEVIATIONS * F.sqrt(rate))).cast("int")
+    log_factorial = F.when(first > 0, first * F.log(first) - first + F.log(2 * pi * first) / 2 + 1 / (12 * first)).otherwise(0.0)
+    term = first * F.log(rate) - rate - log_factorial
+    start = F.struct(term.alias("term"), F.array(F.exp(term)).alias("steps"))
 
     def add(held: Column, k: Column) -> Column:
         term = held["term"] + F.log(rate) - F.log(k)
         return F.struct(term.alias("term"), F.concat(held["steps"], F.array(
             F.element_at(held["steps"], -1) + F.exp(term))).alias("steps"))
 
-    return F.aggregate(F.sequence(F.lit(1), last), start, add)["steps"]
+    return F.concat(F.array_repeat(F.lit(0.0), first), F.aggregate(F.sequence(first + 1, last), start, add)["steps"])
 
 
 def mix(docs: DataFrame, rates: DataFrame, by: str = "source", key: str = "doc_id", text: str = "text",
