@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -22,8 +23,8 @@ from tokenizers import Tokenizer
 from lotwise.llm.texts import utf8
 from lotwise.session import run_folder
 
-#: How the word-level BPE cuts a text; white space between pieces is dropped.
-PIECE = regex.compile(r"\p{L}++|\p{N}|'(?:s|t|re|ve|m|ll|d)|[^\p{White_Space}\p{L}\p{N}]++")
+#: Kinds of characters by which the word-level BPE cuts a text.
+BLANK, LETTER, NUMBER, OTHER = range(4)
 WORD_END = "</w>"
 #: Tokens that a task collects before it places them, longest pieces first.
 WINDOW = 1 << 22
@@ -32,6 +33,38 @@ MERGED_AT_ONCE = 1 << 16
 NEARLY_FULL = 0.99
 
 
+@lru_cache(maxsize=1)
+def kinds() -> np.ndarray:
+    """The kind of every character, by its code point."""
+    every, found = "".join(map(chr, range(sys.maxunicode + 1))), np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    for kind, name in (BLANK, "White_Space"), (LETTER, "L"), (NUMBER, "N"):
+        for run in regex.finditer(rf"\p{{{name}}}+", every):
+            found[run.start():run.end()] = kind
+    return found
+
+
+def marked(text: str) -> str:
+    """The pieces of a lower-case text, each followed by a zero character, without white space.
+
+    A piece is a run of letters, one digit, a run of other characters, or an English short form
+    such as ``'s`` whose apostrophe follows no other such character.
+    """
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    kind = np.append(kinds()[codes], BLANK)
+    ends = (kind[:-1] != BLANK) & ((kind[:-1] == NUMBER) | (kind[:-1] != kind[1:]))
+    for i in np.nonzero(codes == ord("'"))[0].tolist():
+        after = text[i + 1:i + 3]
+        size = 1 if after[:1] in ("s", "t", "m", "d") else 2 if after in ("re", "ve", "ll") else 0
+        if size and (i == 0 or kind[i - 1] != OTHER):
+            ends[i:i + size] = False
+            ends[i + size] = True
+    kept = kind[:-1] != BLANK
+    stop = np.cumsum(kept.astype(np.int64) + ends)
+    out = np.zeros(stop[-1] if len(stop) else 0, np.uint32)
+    out[(stop - ends - 1)[kept]] = codes[kept]
+    return out.tobytes().decode("utf-32-le", "surrogatepass")
+
+
 @lru_cache(maxsize=2)
 def word_encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
     """Token ids of a text by a ``tokenizer.json`` of lower-case words whose last symbol is marked as a word end.
@@ -54,8 +87,7 @@ def word_encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
         if "\0" in text or any(name in text for name in added):
             return np.array(whole.encode(text, add_special_tokens=False).ids, "<u4")
         # Letters are lowered one by one, so a sigma at the end of a word stays the usual one.
-        pieces = PIECE.findall(normalize("NFC", text).replace("Σ", "σ").lower())
-        return merge.encode_to_numpy("\0".join([*pieces, ""])).astype("<u4")
+        return merge.encode_to_numpy(marked(normalize("NFC", text).replace("Σ", "σ").lower())).astype("<u4")
 
     return encode
 
