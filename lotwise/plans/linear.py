@@ -103,7 +103,7 @@ def linear_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the 90-day forecast as CSV, verify the round trip, return the rows read back."""
-    return export_csv(linear_price_forecast(spark, data_dir), f"{run_folder(spark, 'forecast_csv')}/forecast")
+    return export_csv(linear_price_forecast(spark, data_dir).coalesce(1), f"{run_folder(spark, 'forecast_csv')}/forecast")
 
 
 def depreciation_curve(spark: SparkSession, data_dir: str, days: int = 90, miles_per_day: float = 40.0) -> DataFrame:

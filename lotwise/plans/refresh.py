@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotwise.operators import enrich
 from lotwise.operators.audit import null_counts
 from lotwise.operators.merge import read_stored
-from lotwise.plans import feed
+from lotwise.plans import feed, linear
 from lotwise.plans.imputation import clean_listings
 from lotwise.plans.ingest import PAGES_FILE
 from lotwise.session import run_folder, work_root
@@ -53,6 +53,25 @@ def refresh_listings(spark: SparkSession, pages: str, replies: DataFrame, store:
     return clean
 
 
+def update_forecast(spark: SparkSession, pages: str, replies: DataFrame, store: str, out: str, models: str,
+                    file_pattern: str | None = None, today: dt.date | None = None) -> DataFrame:
+    """The whole daily job: ``refresh_listings``, then new price models and their forecast for 90 days.
+
+    ``models`` is a new folder. It receives the tier models with their holdout ``metrics``, the
+    ``forecast`` and the tiers ``skipped`` for too few rows. Filled values count like known ones.
+    """
+    clean = refresh_listings(spark, pages, replies, store, out, file_pattern, today)
+    linear.train_linear_models(clean, models)
+    return spark.read.parquet(f"{models}/forecast")
+
+
+def daily_forecast_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast after a first run over every stored search and decoder reply."""
+    run = run_folder(spark, "daily_forecast")
+    return update_forecast(spark, data_dir, read_table(spark, data_dir, "vin_replies"), f"{run}/store", f"{run}/out",
+                           f"{run}/models", PAGES_FILE)
+
+
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned listings after a first run over every stored search and decoder reply."""
     run = run_folder(spark, "daily_refresh")

@@ -3,12 +3,13 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lotwise.functions.geo import haversine_miles
-from lotwise.operators import places
-from lotwise.plans import feed, history, ingest, linear, lookups, market
+from lotwise.operators import places, trends
+from lotwise.plans import feed, history, ingest, linear, lookups, market, models, race, refresh
 from lotwise.sources import pages, search
 from lotwise.sources.tables import read_table
 from lotwise.streaming import retries
@@ -49,8 +50,8 @@ def test_lookups_carry_on_from_a_stored_day(spark, small_dir, tmp_path):
     assert sorted(lookups.lookup_report(spark, store).collect()) == sorted(lookups.daily_vin_lookups(spark, small_dir).collect())
 
 
-def test_a_later_answer_settles_a_failure(spark, small_dir, tmp_path):
-    replies = read_table(spark, small_dir, "listing_pages")
+def test_a_later_answer_settles_a_failure(spark, odd_dir, tmp_path):
+    replies = read_table(spark, odd_dir, "listing_pages")
     source, record, progress = (str(tmp_path / n) for n in ("pages", "record", "progress"))
     replies.where("http_status <> 200").write.parquet(source)
     retries.record_outcomes(spark, source, record, progress)
@@ -59,7 +60,7 @@ def test_a_later_answer_settles_a_failure(spark, small_dir, tmp_path):
     replies.write.mode("append").parquet(source)  # the failed pages come again
     retries.record_outcomes(spark, source, record, progress)
     got = retries.retry_record(spark.read.parquet(record)).collect()
-    assert difference(got, duck(small_dir).execute(pages.REQUEST_RETRY_RECORD_SQL).fetchall()) is None
+    assert difference(got, duck(odd_dir).execute(pages.REQUEST_RETRY_RECORD_SQL).fetchall()) is None
 
 
 def test_a_failing_call_ends_no_other(spark):
@@ -112,6 +113,55 @@ def test_exchange_keeps_every_value_and_finds_the_driver(spark, data_root):
     assert all(max(r.added_error for r in rows if r.tier == t) > 0 for t in big)
 
 
+def test_models_that_never_lead_drop_out():
+    scores = {"a": [1.0, 2.0, 1.0], "b": [2.0, 1.9, 2.0], "c": [1.1, 2.1, 1.2]}
+    assert race.still_racing(scores) == ["a", "b"]
+
+
+def test_race_saves_a_winner_for_each_tier(spark, small_dir, tmp_path):
+    listings = read_table(spark, small_dir, "listings")
+    scores = race.race_models(listings, str(tmp_path), folds=3).collect()
+    tiers = {r.tier for r in scores}
+    assert tiers and len(scores) == 3 * len(tiers) and sum(r.selected for r in scores) == len(tiers)
+    assert all(r.mean_rmse == min(s.mean_rmse for s in scores if s.tier == r.tier) for r in scores if r.selected)
+    priced = models.predict_with_models(spark, str(tmp_path), models.holdout_rows(listings))
+    assert priced.where("predicted_price > 0").count() == priced.count()
+
+
+def test_daily_update_ends_in_a_forecast(spark, data_root):
+    rows = refresh.daily_forecast_update(spark, f"{data_root}/odd").collect()
+    tiers = {r.tier for r in rows}
+    assert tiers and len({(r.tier, r.days_since_start) for r in rows}) == len(rows) == 90 * len(tiers)
+    assert all(0 < r.predicted_price < math.inf for r in rows)
+
+
+def test_accuracy_is_the_diagonal_of_the_confusion_matrix(spark, monkeypatch):
+    matrix = spark.createDataFrame([("a", "a", 6), ("a", "b", 1), ("b", "a", 1), ("b", "b", 2)], "predicted string, actual string, n long")
+    monkeypatch.setattr(models, "_confusion", lambda *_: matrix)
+    assert tuple(models.tier_classifier_accuracy(spark, "").first()) == (10, 0.8)
+
+
+def test_linear_valuation_prices_by_the_routed_tier(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    tier = {r.request_id: r.tier for r in models.tier_routing(spark, folder).collect()}
+    rows = linear.linear_valuation(spark, folder).collect()
+    assert {r.request_id: r.tier for r in rows} == tier
+    assert all(r.predicted_price % 100 == 0 and r.has_model for r in rows if r.predicted_price is not None)
+
+
+def test_local_smooth_agrees_with_weighted_least_squares(spark):
+    random = np.random.default_rng(5)
+    x = random.integers(0, 60, 300).astype(float)
+    y = 0.05 * (x - 20) ** 2 + random.normal(0, 3, 300)
+    rows = spark.createDataFrame([("t", *p) for p in zip(x.tolist(), y.tolist())], "tier string, x double, y double")
+    for r in trends.loess(rows, "x", "y", points=9).collect():
+        away = np.abs(x - r.x_point)
+        near = np.sort(away)[int(0.75 * len(x)) - 1]
+        weight = np.where(away < near, (1 - (away / near) ** 3) ** 3, 0)
+        fit = np.polyfit(x - r.x_point, y, 2, w=np.sqrt(weight))
+        assert math.isclose(fit[2], r.fitted, rel_tol=1e-6)
+
+
 def test_outlook_reads_metrics_and_trend(spark, data_root):
     for r in linear.price_outlook_report(spark, f"{data_root}/sf0.01").collect():
         assert r.rmse_text.startswith("$") and r.mape_text.endswith("%") and r.end_lower <= r.end_fit <= r.end_upper
