@@ -81,11 +81,13 @@ def word_encoder(vocabulary: str) -> Callable[[str], np.ndarray]:
     ranks = {bytes(byte[c] for c in token.removesuffix(WORD_END)) + b"\0" * token.endswith(WORD_END): i
              for token, i in parsed["model"]["vocab"].items() if token not in added}
     merge = tiktoken.Encoding("words", pat_str="[^\0]+\0", mergeable_ranks=ranks, special_tokens={})
-    whole = Tokenizer.from_str(vocabulary)
+    whole: list[Tokenizer] = []
 
     def encode(text: str) -> np.ndarray:
         if "\0" in text or any(name in text for name in added):
-            return np.array(whole.encode(text, add_special_tokens=False).ids, "<u4")
+            if not whole:
+                whole.append(Tokenizer.from_str(vocabulary))
+            return np.array(whole[0].encode(text, add_special_tokens=False).ids, "<u4")
         # Letters are lowered one by one, so a sigma at the end of a word stays the usual one.
         return merge.encode_to_numpy(marked(normalize("NFC", text).replace("Σ", "σ").lower())).astype("<u4")
 
@@ -210,7 +212,9 @@ def pack(docs: DataFrame, tokenizer: str, text: str = "text", key: str = "doc_id
     alone; rows that repeat a key are packed one by one; an empty table gives no rows.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "best_fit")
-    _filled(docs, Path(tokenizer).read_text(encoding="utf-8"), text, key, longest, end_id).write.parquet(f"{folder}/pieces")
+    filled = _filled(docs, Path(tokenizer).read_text(encoding="utf-8"), text, key, longest, end_id)
+    # Token lists hardly ever repeat, so a dictionary of them would be built in vain.
+    filled.write.option("parquet.enable.dictionary", "false").parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
     fills = pieces.groupBy("bin").agg(F.sum("length").alias("fill"))
     moves = merge_underfull(fills, longest, folder)
