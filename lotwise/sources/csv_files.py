@@ -8,11 +8,6 @@ TRUE or FALSE.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-from itertools import islice
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,8 +16,13 @@ NULL_TEXT = "NA"
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # A part file is read by one task, so it holds so many records at most.
 FILE_RECORDS = 50_000
-# One field, quoted or bare, and what ends it.
-_FIELDS = re.compile(r'("(?:[^"]|"")*"|)([^,\n]*)(,|\n|\Z)')
+# A record runs to the first line break outside quotes.
+_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
+# Quotes inside a field are doubled, so these ones can only enclose a whole field.
+_QUOTED_NULL_TEXT = r'(?<![^,])"NA"(?![^,])'
+# Stands for the text NA while records are parsed; U+FFFF is reserved for such use and never a character.
+_MARK = "\uffffNA"
+_PARSING = {"mode": "FAILFAST", "escape": '"', "multiLine": "true", "lineSep": "\n"}
 
 
 def _field(name: str, dtype: T.DataType):
@@ -55,42 +55,21 @@ def write_csv(df: DataFrame, path: str) -> None:
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def _records(text: str) -> Iterator[list[str | None]]:
-    """The records of one file without its header; a bare NA is None, a quoted one is text."""
-    record: list[str | None] = []
-    header = True
-    for quoted, bare, end in map(re.Match.groups, _FIELDS.finditer(text)):
-        if not record and not quoted and not bare and not end:
-            return  # what follows the last line break
-        record.append(quoted[1:-1].replace('""', '"') if quoted else None if bare == NULL_TEXT else bare)
-        if end != ",":
-            if not header:
-                yield record
-            record, header = [], False
-
-
 def read_csv(spark, path: str, schema: T.StructType) -> DataFrame:
     """Read files written by ``write_csv`` back with the given types; only a bare NA is null.
 
-    Spark's CSV reader takes a quoted NA for a null too, so each part file is cut into fields here.
+    Spark's CSV parser does not tell a quoted NA from a bare one, so a quoted one is marked before
+    the records are parsed. A record with another number of fields raises an error.
     """
-    width = len(schema)
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch["content"]:
-                records = _records(content.as_py().decode("utf-8"))
-                while rows := list(islice(records, 10_000)):
-                    if any(len(r) != width for r in rows):
-                        raise ValueError(f"a record does not have {width} fields")
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)], schema.names)
-
-    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("content")
-           .mapInArrow(parse, text))
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    files = spark.read.text(path, wholetext=True, pathGlobFilter="part-*")
+    records = files.select(F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), F.lit(1)))).where("pos > 0")
+    marked = F.regexp_replace("col", _QUOTED_NULL_TEXT, f'"{_MARK}"')
+    fields = records.select(F.from_csv(marked, texts.simpleString(), _PARSING).alias("r")).select("r.*")
     cols = []
     for f in schema.fields:
-        c = F.col(f.name)
+        c = F.coalesce(F.col(f.name), F.lit(""))  # the parser gives a null for an empty field
+        c = F.when(c == _MARK, NULL_TEXT).when(c != NULL_TEXT, c)
         if isinstance(f.dataType, T.TimestampType):
             c = F.to_timestamp(c, _TS_FORMAT + "XXX")
         elif isinstance(f.dataType, T.BooleanType):
@@ -98,7 +77,7 @@ def read_csv(spark, path: str, schema: T.StructType) -> DataFrame:
         elif not isinstance(f.dataType, T.StringType):
             c = c.cast(f.dataType)
         cols.append(c.alias(f.name))
-    return raw.select(*cols)
+    return fields.select(*cols)
 
 
 def verify_round_trip(written: DataFrame, read_back: DataFrame) -> None:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-import tracemalloc
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotwise.operators.merge import merge_append, read_stored
 from lotwise.plans import feed
@@ -34,14 +35,16 @@ def test_csv_part_files_are_bounded(spark, tmp_path, monkeypatch):
     assert sorted(back.collect()) == sorted(written.collect())
 
 
-def test_csv_fields_are_not_held_all_at_once():
-    text = "a,b,c\n" + "1,2,3\n" * 200_000
-    tracemalloc.start()
-    try:
-        assert sum(1 for _ in csv_files._records(text)) == 200_000
-        assert tracemalloc.get_traced_memory()[1] < len(text)
-    finally:
-        tracemalloc.stop()
+def test_csv_quotes_next_to_null_texts(spark, tmp_path):
+    texts = ["NA", '"NA"', ',"NA",', 'NA",x', 'x,"NA', "NA,NA", "\nNA\n", " NA", "", '""', "\\", '\\"', "#a", "a\rb", "x" * 100_000 + "\n,NA,", None]
+    written = spark.createDataFrame([(a, b) for a in texts for b in texts], "a string, b string")
+    csv_files.verify_round_trip(written, csv_files.export_csv(written, str(tmp_path / "out")))
+
+
+def test_csv_record_of_another_width_is_an_error(spark, tmp_path):
+    csv_files.write_csv(spark.range(3).selectExpr("id", "id AS a"), str(tmp_path / "out"))
+    with pytest.raises(Exception, match="(?i)malformed"):
+        csv_files.read_csv(spark, str(tmp_path / "out"), StructType().add("id", "long").add("a", "long").add("b", "long")).collect()
 
 
 def test_first_run_starts_at_the_initial_day(spark, tmp_path):
