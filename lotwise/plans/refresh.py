@@ -26,10 +26,11 @@ def refresh_listings(spark: SparkSession, pages: str, replies: DataFrame, store:
                      file_pattern: str | None = None, today: dt.date | None = None) -> DataFrame:
     """Take in the replies that are new in folder ``pages`` and write the cleaned table of all stored listings.
 
-    ``store`` keeps what lasts from day to day: ``listings`` as they came, ``failed_pages`` and the
+    ``store`` keeps what lasts from day to day: ``listings`` as they came, ``page_outcomes`` and the
     stream's ``progress``. The first run creates it. ``out`` is a new folder for this day's results:
 
     * ``fetch_plan``: the days that were still to be fetched before this run;
+    * ``failed_pages``: all replies so far that could not be used, and whether their request is still due;
     * ``listings``: gaps filled from decoded VINs and similar listings, raw price and miles beside them;
     * ``null_counts`` of that table, ``vins_to_decode`` that still lack a make, year or body type, and
       ``failed_replies`` of the decoder.
@@ -41,7 +42,8 @@ def refresh_listings(spark: SparkSession, pages: str, replies: DataFrame, store:
     resume = feed.resume_point(spark, read_stored(spark, table), today)
     feed.fetch_windows(resume, today).write.parquet(f"{out}/fetch_plan")
 
-    stored = ingest.run_ingest(spark, pages, table, f"{store}/progress", f"{store}/failed_pages", file_pattern)
+    stored = ingest.run_ingest(spark, pages, table, f"{store}/progress", f"{store}/page_outcomes", file_pattern)
+    ingest.failed_so_far(spark, f"{store}/page_outcomes").write.parquet(f"{out}/failed_pages")
     arrival = F.shiftleft("page_id", POSITION_BITS) + F.col("position")
     enriched = enrich.enrich_fill(stored.withColumn("ingest_seq", arrival), decoder.vin_dimension(replies)).checkpoint()
     clean_listings(enriched).write.parquet(f"{out}/listings")

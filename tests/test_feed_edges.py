@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotwise.operators.merge import merge_append, read_stored
@@ -76,7 +75,15 @@ def test_ingest_restarts_and_replays_without_repeats(spark, small_dir, tmp_path)
     before = sorted(map(str, both.collect()))
     replayed = ingest.run_ingest(spark, source, table, str(tmp_path / "again"), record)
     assert sorted(map(str, replayed.collect())) == before
-    failed = spark.read.parquet(record)
-    want = {r.page_id for r in feed.failed_pages(spark, small_dir).collect()}
-    assert failed.count() == len(want) and {r.page_id for r in failed.collect()} == want
-    assert "refetch" in failed.columns and failed.where(F.col("refetch").isNull()).count() == 0
+    assert sorted(ingest.failed_so_far(spark, record).collect()) == sorted(feed.failed_pages(spark, small_dir).collect())
+
+
+def test_an_answer_in_a_later_batch_settles_a_failure(spark, tmp_path):
+    source, table, progress, record = (str(tmp_path / n) for n in ("pages", "stored", "progress", "record"))
+    page = "page_id long, from_str string, to_str string, start_offset int, fetched_at timestamp, http_status int, body string, request string"
+    when = dt.datetime(2026, 3, 1)
+    for number, status, body, due in (1, 503, None, True), (2, 200, '{"num_found": 0, "listings": []}', False):
+        reply = (number, "20260301", "20260302", 0, when, status, body, "rows=50")
+        spark.createDataFrame([reply], page).write.mode("append").parquet(source)
+        ingest.run_ingest(spark, source, table, progress, record)
+        assert [(r.page_id, r.refetch) for r in ingest.failed_so_far(spark, record).collect()] == [(1, due)]
