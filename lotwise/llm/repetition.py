@@ -11,25 +11,56 @@ from lotwise.llm.texts import utf8
 
 #: Words whose suffixes are sorted together; a longer text is sorted whole, by itself.
 WORDS_AT_ONCE = 1 << 17
+#: Symbols by which all matches are compared at once; longer ones then go on by themselves.
+SIDE_BY_SIDE = 32
 SYMBOLS = b"#*$%&|<>"
 
 
+def shared_prefixes(symbols: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """How many symbols each suffix shares with the one before it in the suffix array, -1 if it is the first.
+
+    Where the symbols in front of both are equal too, the match began earlier and is one shorter
+    here. Only where a match begins are symbols compared: side by side at first, then the long ones in blocks.
+    """
+    n = len(symbols)
+    begins = np.ones(n, bool)
+    inner = np.nonzero(before[1:] > 0)[0] + 1
+    begins[inner] = symbols[inner - 1] != symbols[before[inner] - 1]
+    shared = np.zeros(n, np.int64)
+    start = np.nonzero(begins & (before >= 0))[0]
+    for at in range(SIDE_BY_SIDE):
+        start = start[np.maximum(start, before[start]) + at < n]
+        start = start[symbols[start + at] == symbols[before[start] + at]]
+        shared[start] = at + 1
+    for one, other in zip(start.tolist(), before[start].tolist()):
+        at, block = SIDE_BY_SIDE, SIDE_BY_SIDE
+        while size := min(block, n - max(one, other) - at):
+            differ = symbols[one + at:one + at + size] != symbols[other + at:other + at + size]
+            if differ.any():
+                at += int(differ.argmax())
+                break
+            at, block = at + size, 2 * block
+        shared[one] = at
+    places = np.arange(n)
+    last = np.maximum.accumulate(np.where(begins, places, 0))
+    return shared[last] - (places - last)
+
+
 def longest_matches(symbols: np.ndarray) -> np.ndarray:
     """For each place the length of the longest run that starts there and also starts elsewhere.
 
     ``symbols`` are numbers from 0 up to their count at most.
     Builds the suffix array by prefix doubling: ``rank`` orders the suffixes by their first
-    ``width`` symbols, and only suffixes that still tie are sorted again. The ranks of each
-    step then give the common prefix of neighbours in the array, and the longer of the two
-    prefixes next to a suffix is its longest match.
+    ``width`` symbols, and only suffixes that still tie are sorted again. The longer of the two
+    prefixes that a suffix shares with its neighbours in the array is its longest match.
     """
     n = len(symbols)
-    steps, active, width = [], np.arange(n), 0
-    rank = np.zeros(2 * n + 1, np.int64)
+    active, width = np.arange(n), 0
+    rank = np.zeros(2 * n + 1, np.int32)
     rank[n:] = -1
     while active.size:
         second = symbols[active] if width == 0 else rank[active + width]
-        order = np.argsort(rank[active] * (n + 1) + second + 1, kind="stable")
+        order = np.argsort(rank[active].astype(np.int64) * (n + 1) + second + 1, kind="stable")
         active, second = active[order], second[order]
         old = rank[active]
         group = np.concatenate([[True], old[1:] != old[:-1]])
@@ -37,24 +68,16 @@ def longest_matches(symbols: np.ndarray) -> np.ndarray:
         at = np.arange(active.size)
         first = np.maximum.accumulate(np.where(fresh, at, 0))
         rank[active] = old + first - np.maximum.accumulate(np.where(group, at, 0))
-        steps.append(rank[:n].copy())
         tied = ~fresh
         tied[:-1] |= tied[1:]
         active, width = active[tied], max(1, 2 * width)
-    longest = np.zeros(n, np.int64)
-    if n < 2:
-        return longest
-    suffixes = np.argsort(rank[:n])
-    near = np.nonzero(steps[0][suffixes[1:]] == steps[0][suffixes[:-1]])[0]
-    left, right = suffixes[near], suffixes[near + 1]
-    common = np.zeros(near.size, np.int64)
-    for level in range(len(steps) - 1, -1, -1):
-        a, b = left + common, right + common
-        inside = np.maximum(a, b) < n
-        same = inside & (steps[level][np.where(inside, a, 0)] == steps[level][np.where(inside, b, 0)])
-        common += np.where(same, 1 << level, 0)
-    np.maximum.at(longest, left, common)
-    np.maximum.at(longest, right, common)
+    suffixes = np.empty(n, np.int64)
+    suffixes[rank[:n]] = np.arange(n)
+    before = np.full(n, -1)
+    before[suffixes[1:]] = suffixes[:-1]
+    shared = shared_prefixes(symbols, before)
+    longest = shared.copy()
+    longest[suffixes[:-1]] = np.maximum(shared[suffixes[:-1]], shared[suffixes[1:]])
     return longest
 
 
@@ -73,6 +96,13 @@ def line_repeats(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def numbered(text: bytes, base: int) -> tuple[np.ndarray, int, int]:
+    """The words of a text, numbered from ``base`` on, the next free number, and the characters in them."""
+    words, number = text.split(), {}
+    own = np.fromiter((number.setdefault(w, base + len(number)) for w in words), np.int32, len(words))
+    return own, base + len(number), len(b"".join(words).decode(errors="replace"))
+
+
 FIGURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "passage_words", "longest_repeat"]
 
 
@@ -83,17 +113,13 @@ def figures(texts: list[bytes], passage: int) -> np.ndarray:
     where the last one stopped, so runs never match across texts.
     """
     out = np.zeros((len(texts), len(FIGURES)), np.int64)
-    symbols: list[int] = []
-    ends, base = [0], 0
+    symbols, ends, base = [np.zeros(0, np.int32)], [0], 0
     for i, text in enumerate(texts):
-        words = text.split()
-        number: dict[bytes, int] = {}
-        symbols += [number.setdefault(w, base + len(number)) for w in words]
-        base += len(number)
-        ends.append(len(symbols))
-        out[i, :4] = (len(words), len(b"".join(words).decode(errors="replace")),
-                      len(text) - len(text.translate(None, SYMBOLS)), line_repeats(text))
-    longest = longest_matches(np.array(symbols, np.int64))
+        own, base, characters = numbered(text, base)
+        symbols.append(own)
+        ends.append(ends[-1] + len(own))
+        out[i, :4] = len(own), characters, len(text) - len(text.translate(None, SYMBOLS)), line_repeats(text)
+    longest = longest_matches(np.concatenate(symbols))
     short, long = covered(longest, 3), covered(longest, passage)
     for i, (start, end) in enumerate(zip(ends, ends[1:])):
         if end > start:
