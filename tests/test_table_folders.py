@@ -29,3 +29,7 @@ def folder(spark, tmp_path_factory):
 
 def test_ingest_reads_a_folder(spark, folder):
     assert ingest.listing_ingest(spark, folder).count() == N
+
+
+def test_replay_reads_a_folder(spark, folder):
+    assert ingest.incremental_replay(spark, folder).count() == N
