@@ -33,3 +33,8 @@ def test_ingest_reads_a_folder(spark, folder):
 
 def test_replay_reads_a_folder(spark, folder):
     assert ingest.incremental_replay(spark, folder).count() == N
+
+
+def test_upsert_reads_a_folder(spark, folder, small_dir):
+    spark.read.parquet(f"{small_dir}/listings.parquet").limit(0).write.parquet(f"{folder}/listings.parquet")
+    assert {r.origin: r["count"] for r in ingest.sighting_upsert(spark, folder).groupBy("origin").count().collect()} == {"stored": N}
