@@ -38,3 +38,7 @@ def test_replay_reads_a_folder(spark, folder):
 def test_upsert_reads_a_folder(spark, folder, small_dir):
     spark.read.parquet(f"{small_dir}/listings.parquet").limit(0).write.parquet(f"{folder}/listings.parquet")
     assert {r.origin: r["count"] for r in ingest.sighting_upsert(spark, folder).groupBy("origin").count().collect()} == {"stored": N}
+
+
+def test_retry_record_reads_a_folder(spark, folder):
+    assert [(r.request, r.last_failure, r.due) for r in ingest.request_retry_record(spark, folder).collect()] == [("b", 2, True)]
