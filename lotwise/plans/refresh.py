@@ -12,7 +12,7 @@ from lotwise.operators.audit import null_counts
 from lotwise.operators.merge import read_stored
 from lotwise.plans import feed, linear
 from lotwise.plans.imputation import clean_listings
-from lotwise.plans.ingest import PAGES
+from lotwise.plans.ingest import PAGES, pages_source
 from lotwise.session import run_folder, work_root
 from lotwise.sources import decoder
 from lotwise.sources.tables import read_table
@@ -77,7 +77,7 @@ def daily_forecast_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned listings after a first run over every stored search and decoder reply."""
     run = run_folder(spark, "daily_refresh")
-    clean = refresh_listings(spark, data_dir, read_table(spark, data_dir, "vin_replies"), f"{run}/store", f"{run}/out",
-                             PAGES)
+    clean = refresh_listings(spark, pages_source(data_dir), read_table(spark, data_dir, "vin_replies"), f"{run}/store",
+                             f"{run}/out")
     return clean.select("page_id", "position", "vin", "last_seen_at", "year", "make", "body_type", "miles", "price",
                         "filled_columns", "miles_imputed", "price_imputed", "affordability_tier")

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from lotwise.plans import ingest
+from lotwise.plans import ingest, refresh
 
 N = 130
 DAY = 86400
@@ -42,3 +42,13 @@ def test_upsert_reads_a_folder(spark, folder, small_dir):
 
 def test_retry_record_reads_a_folder(spark, folder):
     assert [(r.request, r.last_failure, r.due) for r in ingest.request_retry_record(spark, folder).collect()] == [("b", 2, True)]
+
+
+@pytest.fixture(scope="module")
+def decoded(spark, folder, small_dir):
+    spark.read.parquet(f"{small_dir}/vin_replies.parquet").limit(0).write.parquet(f"{folder}/vin_replies.parquet")
+    return folder
+
+
+def test_daily_refresh_reads_a_folder(spark, decoded):
+    assert refresh.daily_refresh(spark, decoded).count() == N
