@@ -12,7 +12,7 @@ from lotwise.operators.audit import null_counts
 from lotwise.operators.merge import read_stored
 from lotwise.plans import feed, linear
 from lotwise.plans.imputation import clean_listings
-from lotwise.plans.ingest import PAGES, pages_source
+from lotwise.plans.ingest import pages_source
 from lotwise.session import run_folder, work_root
 from lotwise.sources import decoder
 from lotwise.sources.tables import read_table
@@ -70,8 +70,8 @@ def update_forecast(spark: SparkSession, pages: str, replies: DataFrame, store:
 def daily_forecast_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast after a first run over every stored search and decoder reply."""
     run = run_folder(spark, "daily_forecast")
-    return update_forecast(spark, data_dir, read_table(spark, data_dir, "vin_replies"), f"{run}/store", f"{run}/out",
-                           f"{run}/models", PAGES)
+    return update_forecast(spark, pages_source(data_dir), read_table(spark, data_dir, "vin_replies"), f"{run}/store",
+                           f"{run}/out", f"{run}/models")
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

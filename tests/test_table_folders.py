@@ -52,3 +52,7 @@ def decoded(spark, folder, small_dir):
 
 def test_daily_refresh_reads_a_folder(spark, decoded):
     assert refresh.daily_refresh(spark, decoded).count() == N
+
+
+def test_forecast_update_reads_a_folder(spark, decoded):
+    assert refresh.daily_forecast_update(spark, decoded).count() == 90
