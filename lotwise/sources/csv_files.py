@@ -80,11 +80,20 @@ def read_csv(spark, path: str, schema: T.StructType) -> DataFrame:
     return fields.select(*cols)
 
 
+def _digest(df: DataFrame) -> DataFrame:
+    """A SHA-256 digest of each whole row, nulls and microseconds included."""
+    cols = [(F.unix_micros(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)).alias(f.name)
+            for f in df.schema.fields]
+    return df.select(F.unhex(F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)).alias("digest"))
+
+
 def verify_round_trip(written: DataFrame, read_back: DataFrame) -> None:
-    """Raise when the read-back rows differ from the written ones (both directions, as bags)."""
-    missing = written.exceptAll(read_back).limit(1).count()
-    extra = read_back.exceptAll(written).limit(1).count()
-    if missing or extra:
+    """Raise when the read-back rows differ from the written ones (both directions, as bags).
+
+    Rows are compared by their digests, so that no whole row is shuffled.
+    """
+    both = _digest(written).withColumn("n", F.lit(1)).union(_digest(read_back).withColumn("n", F.lit(-1)))
+    if both.groupBy("digest").agg(F.sum("n").alias("n")).where("n <> 0").limit(1).count():
         raise ValueError("CSV round trip changed the rows")
 
 

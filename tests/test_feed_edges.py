@@ -46,6 +46,19 @@ def test_csv_record_of_another_width_is_an_error(spark, tmp_path):
         csv_files.read_csv(spark, str(tmp_path / "out"), StructType().add("id", "long").add("a", "long").add("b", "long")).collect()
 
 
+def test_round_trip_check_shuffles_no_whole_rows(spark, capsys):
+    rows = spark.sql("SELECT * FROM VALUES (1, 'a', null, timestamp '2026-01-01 00:00:00.000001'), (1, null, 'a', null) AS t(n, x, y, at)")
+    csv_files.verify_round_trip(rows, rows.repartition(3))
+    twice, swapped = rows.union(rows.limit(1)), rows.selectExpr("n", "y AS x", "x AS y", "at")
+    later = rows.selectExpr("n", "x", "y", "at + interval 1 microsecond AS at")
+    for other in (twice, swapped, later):
+        for pair in ((rows, other), (other, rows)):
+            with pytest.raises(ValueError):
+                csv_files.verify_round_trip(*pair)
+    csv_files._digest(rows).groupBy("digest").count().explain()
+    assert "hashpartitioning(digest" in capsys.readouterr().out
+
+
 def test_first_run_starts_at_the_initial_day(spark, tmp_path):
     today = dt.date(2026, 6, 1)
     row = feed.resume_date(spark, str(tmp_path), today).first()
