@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from lotwise.operators.merge import merge_append
 from lotwise.plans import ingest, refresh
 
 N = 130
@@ -56,3 +57,16 @@ def test_daily_refresh_reads_a_folder(spark, decoded):
 
 def test_forecast_update_reads_a_folder(spark, decoded):
     assert refresh.daily_forecast_update(spark, decoded).count() == 90
+
+
+def test_merge_writes_few_files_a_day(spark, tmp_path):
+    rows = spark.range(N).selectExpr("id AS ingest_seq", "concat('VIN', id) AS vin", f"1767225600 + id % 3 * {DAY} AS last_seen_at")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # as with a batch so large that its partitions stay apart
+    try:
+        merge_append(rows, f"{tmp_path}/stored", order=["ingest_seq"])
+    finally:
+        spark.conf.set(coalesce, "true")
+    assert spark.read.parquet(f"{tmp_path}/stored").count() == N
+    # One file for each of the three days, and the empty one that gives the table its schema.
+    assert len(list(tmp_path.glob("stored/*/*.parquet"))) == 4
