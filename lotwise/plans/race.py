@@ -33,17 +33,24 @@ def race(folded: DataFrame, tier: str, folds: int = models.N_FOLDS) -> dict[str,
     """Each contender's error of the log price on the folds it was scored on, for one tier."""
     own = folded.where(F.col("tier") == tier)
 
-    def score(name: str, fold: int) -> float:
-        model, _, _ = forest.fit_pipeline(own.where(F.col("fold") != fold), models.REG_NUMERIC, models.REG_CATEGORICAL,
-                                          CONTENDERS[name])
-        return model.transform(own.where(F.col("fold") == fold)).agg(
-            F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2))).first()[0]
+    def score(names: list[str], fold: int) -> list[float]:
+        train = own.where(F.col("fold") != fold)
+        encoding, features = forest.fit_encoding(train, models.REG_NUMERIC, models.REG_CATEGORICAL)
+        # Every contender reads the training rows several times; kept, they are encoded once for all.
+        encoded = encoding.transform(train).select("features", "label").persist()
+        try:
+            scored = encoding.transform(own.where(F.col("fold") == fold)).select("features", "label")
+            for name in names:
+                scored = CONTENDERS[name](len(features)).setPredictionCol(name).fit(encoded).transform(scored)
+            return list(scored.agg(*[F.sqrt(F.avg((F.col("label") - F.col(name)) ** 2)) for name in names]).first())
+        finally:
+            encoded.unpersist()
 
     scores: dict[str, list[float]] = {name: [] for name in CONTENDERS}
     racing = list(CONTENDERS)
     for fold in range(1, folds + 1):
-        for name in racing:
-            scores[name].append(score(name, fold))
+        for name, error in zip(racing, score(racing, fold)):
+            scores[name].append(error)
         if HEAT <= fold < folds:
             racing = still_racing({name: scores[name] for name in racing})
     return scores

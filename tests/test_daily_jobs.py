@@ -128,6 +128,18 @@ def test_race_saves_a_winner_for_each_tier(spark, small_dir, tmp_path):
     assert priced.where("predicted_price > 0").count() == priced.count()
 
 
+def test_race_encodes_a_fold_once_for_all_contenders(spark, monkeypatch):
+    rows = spark.range(80).selectExpr(
+        "'Budget' AS tier", "int(id % 2 + 1) AS fold", "9 - id / 100 AS label", "int(2000 + id % 20) AS year", "id * 1000.0 AS miles",
+        "id % 30 AS dom_active", "id % 20 AS dos_active", "id AS days_since_start", "int(id % 12 + 1) AS sold_month",
+        "int(id % 52 + 1) AS sold_week", "if(id % 3 = 0, 'FORD', 'KIA') AS make", "if(id % 5 = 0, 'SUV', 'Sedan') AS body_simple")
+    encodings, stages = [], race.forest.encoding_stages
+    monkeypatch.setattr(race.forest, "encoding_stages", lambda *a, **b: encodings.append(1) or stages(*a, **b))
+    scores = race.race(rows, "Budget", folds=1)
+    assert {name: len(own) for name, own in scores.items()} == dict.fromkeys(race.CONTENDERS, 1)
+    assert len(encodings) == 1
+
+
 def test_daily_update_ends_in_a_forecast(spark, data_root):
     rows = refresh.daily_forecast_update(spark, f"{data_root}/odd").collect()
     tiers = {r.tier for r in rows}
