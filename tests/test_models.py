@@ -107,3 +107,22 @@ def test_classifier_confusion_matrix(spark, small_dir, tmp_path):
         actual[r["actual"]] = actual.get(r["actual"], 0) + r["n"]
     assert {t: n for t, n in actual.items() if n} == test_counts
     assert all(r["n"] == 0 for r in matrix if "Exotic" in (r["predicted"], r["actual"]))
+
+
+@pytest.fixture(scope="module")
+def matrix(spark, small_dir, tmp_path_factory):
+    """Confusion matrix of a small forest."""
+    out = str(tmp_path_factory.mktemp("tier-classifier"))
+    return models.train_tier_classifier(spark, read_table(spark, small_dir, "listings"), out, trees=9)
+
+
+def test_class_scores_follow_from_the_trained_matrix(spark, monkeypatch, matrix):
+    monkeypatch.setattr(models, "_confusion", lambda *_: matrix)
+    n = {(r["predicted"], r["actual"]): r["n"] for r in matrix.collect()}
+    scores = {r["tier"]: r for r in models.tier_class_scores(spark, "").collect()}
+    assert scores.keys() == {actual for _, actual in n}
+    for tier, r in scores.items():
+        predicted = sum(k for (p, _), k in n.items() if p == tier)
+        actual = sum(k for (_, a), k in n.items() if a == tier)
+        assert r["precision"] == pytest.approx(n[tier, tier] / max(predicted, 1), abs=6e-4)
+        assert r["recall"] == pytest.approx(n[tier, tier] / max(actual, 1), abs=6e-4)
