@@ -126,3 +126,11 @@ def test_class_scores_follow_from_the_trained_matrix(spark, monkeypatch, matrix)
         actual = sum(k for (_, a), k in n.items() if a == tier)
         assert r["precision"] == pytest.approx(n[tier, tier] / max(predicted, 1), abs=6e-4)
         assert r["recall"] == pytest.approx(n[tier, tier] / max(actual, 1), abs=6e-4)
+
+
+def test_the_classifier_beats_the_most_common_tier(spark, monkeypatch, matrix):
+    monkeypatch.setattr(models, "_confusion", lambda *_: matrix)
+    result = models.tier_classifier_accuracy(spark, "").first()
+    actual = [r["n"] for r in matrix.groupBy("actual").agg(F.sum("n").alias("n")).collect()]
+    assert result["n_test"] == sum(actual)
+    assert result["accuracy"] > max(actual) / sum(actual)
